@@ -27,6 +27,9 @@ TOTAL_COLUMN = "TOTAL"
 # Columns a landing run adds to every raw row.
 LANDING_COLUMNS = ("dataset", "ingest_date", "run_id", "source_file", "landed_at")
 
+# Landing and identifier columns that reports carry for each raw row.
+RAW_IDS_AND_LANDING = ("dataset", "ingest_date", "run_id", "source_file", "COMBUSTIVEL", "ANO", "REGIAO", "ESTADO")
+
 # The unit every volume is reported in.
 UNIT = "m3"
 

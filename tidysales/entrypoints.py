@@ -10,9 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidysales.config import LEGACY_MONTH_COLUMNS, LOWER_IDS
+from tidysales.functions.dates import month_lookup
+from tidysales.operators import aggregates, landing, lineage, quality, reshape, series
+from tidysales.operators.reshape import raw_to_long
 from tidysales.plans import refresh
 from tidysales.sinks.storage import run_folder
-from tidysales.sources.tables import RAW_SALES_WIDE, read_table
+from tidysales.sources.tables import (
+    CURATED_SALES,
+    EXTRACT_RUNS,
+    LEGACY_SALES_WIDE,
+    RAW_SALES_WIDE,
+    STATE_REGIONS,
+    WORKBOOK_FILES,
+    read_table,
+)
 
 
 def oil_derivative_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +37,299 @@ def diesel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest diesel snapshot to its curated long table (replaced whole)."""
     raw = read_table(spark, tables_dir, RAW_SALES_WIDE)
     return refresh.diesel_sales(spark, raw, run_folder(spark, "curated-diesel"))
+
+
+# ---------------------------------------------------------------- readers
+
+
+def _raw(spark, d):
+    return read_table(spark, d, RAW_SALES_WIDE)
+
+
+def _runs(spark, d):
+    return read_table(spark, d, EXTRACT_RUNS)
+
+
+def _curated(spark, d):
+    return read_table(spark, d, CURATED_SALES)
+
+
+def _states(spark, d):
+    return read_table(spark, d, STATE_REGIONS)
+
+
+def _legacy(spark, d):
+    return read_table(spark, d, LEGACY_SALES_WIDE)
+
+
+def _files(spark, d):
+    return read_table(spark, d, WORKBOOK_FILES)
+
+
+def _current_long(spark, d):
+    current = lineage.current_raw_rows(_raw(spark, d), _runs(spark, d))
+    return raw_to_long(current, keep=("dataset", "source_file", "ingest_date"), with_created_at=False)
+
+
+# ---------------------------------------------------------------- reshaping
+
+
+def unpivot_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row as twelve (mes, volume) rows with its four identifiers."""
+    return reshape.unpivot_months(_raw(spark, tables_dir))
+
+
+def unpivot_dynamic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy sheets unpivoted over whatever measure columns their schema holds."""
+    return reshape.unpivot_dynamic(_legacy(spark, tables_dir), ("source_file", *LOWER_IDS))
+
+
+def legacy_layout_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long monthly sales from the older sheets (months spelt out, an adjustment column)."""
+    legacy = _legacy(spark, tables_dir)
+    return reshape.sheet_to_long(
+        legacy, ids=("source_file", *LOWER_IDS), months=month_lookup(LEGACY_MONTH_COLUMNS)
+    )
+
+
+def current_long_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workbook's latest committed landing per dataset, unpivoted by month."""
+    return _current_long(spark, tables_dir).drop("ingest_date")
+
+
+def repivot_long_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide yearly rows rebuilt from the published long table."""
+    return reshape.long_to_wide(_curated(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- lineage
+
+
+def committed_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of the latest successful attempt per workbook, dataset and day."""
+    return lineage.committed_raw_rows(_raw(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def resume_interrupted_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks, datasets and days whose last landing attempt failed or stopped."""
+    return lineage.resume_interrupted_landings(_runs(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def extract_run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged row counts of each run against the raw rows stored under its id."""
+    return lineage.extract_run_reconciliation(_runs(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that wrote their rows on a later day than their landing day."""
+    return lineage.late_landings(_raw(spark, tables_dir))
+
+
+def extract_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing attempts per dataset and day: outcomes and durations."""
+    return lineage.extract_run_durations(_runs(spark, tables_dir))
+
+
+def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month cells revised between consecutive committed landings of a workbook."""
+    return lineage.snapshot_revisions(_raw(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def snapshot_row_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of landed rows per dataset."""
+    return landing.snapshot_row_count_drift(_raw(spark, tables_dir))
+
+
+def format_date_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated storage path of every landed snapshot."""
+    return landing.snapshot_paths(_raw(spark, tables_dir))
+
+
+def source_file_volume_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States, products, years and volume of each workbook's current landing."""
+    return aggregates.source_file_volume_summary(_current_long(spark, tables_dir))
+
+
+def curated_vs_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys where the published table and the current committed landings disagree."""
+    return aggregates.curated_vs_snapshot_diff(_curated(spark, tables_dir), _current_long(spark, tables_dir))
+
+
+def clean_monthly_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly fact per state code and normalised product, over current landings."""
+    return aggregates.clean_monthly_sales_fact(_current_long(spark, tables_dir), _states(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def total_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose TOTAL disagrees with the sum of their months."""
+    return quality.total_mismatch_report(_raw(spark, tables_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows unfit for the curated table, with their reasons."""
+    _, bad = quality.quarantine_split(_raw(spark, tables_dir))
+    return quality.quarantine_report(bad)
+
+
+def duplicate_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that occur more than once, with the number of copies."""
+    return quality.duplicate_wide_rows(_raw(spark, tables_dir))
+
+
+def natural_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the published table held by more than one row."""
+    return quality.natural_key_conflicts(_curated(spark, tables_dir))
+
+
+def region_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State and region pairs whose state is unknown or region is wrong."""
+    return quality.region_state_mismatch(_raw(spark, tables_dir), _states(spark, tables_dir))
+
+
+def label_normalization_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product and state labels as written, with their normalised key and counts."""
+    return quality.label_normalization_catalog(_raw(spark, tables_dir))
+
+
+def null_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank cells, missing totals and blank rows per dataset and landed day."""
+    return quality.null_cell_profile(_raw(spark, tables_dir))
+
+
+def approx_distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sheet rows and workbooks per dataset and landed day."""
+    return series.approx_distinct_series(_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports on the curated table
+
+
+def monthly_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly volume of each product."""
+    return aggregates.monthly_product_totals(_curated(spark, tables_dir))
+
+
+def state_annual_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly volume of each product in each state."""
+    return aggregates.state_annual_totals(_curated(spark, tables_dir))
+
+
+def regional_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume per region."""
+    return aggregates.regional_monthly_totals(_curated(spark, tables_dir), _states(spark, tables_dir))
+
+
+def state_code_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long rows with the state code and region added."""
+    return aggregates.state_code_enrichment(_curated(spark, tables_dir), _states(spark, tables_dir))
+
+
+def quarterly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly volume of each product in each state."""
+    return aggregates.quarterly_totals(_curated(spark, tables_dir))
+
+
+def product_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each product in a state's monthly volume."""
+    return aggregates.product_share_by_state(_curated(spark, tables_dir))
+
+
+def top_states_per_product_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest states of each product and year, ties kept."""
+    return aggregates.top_states_per_product_year(_curated(spark, tables_dir))
+
+
+def national_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's share of the national yearly volume of a product."""
+    return aggregates.national_share_by_state(_curated(spark, tables_dir))
+
+
+def seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar month's volume of a product against its average month."""
+    return aggregates.seasonality_index(_curated(spark, tables_dir))
+
+
+def series_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reported month of every series and the months missing between."""
+    return aggregates.series_coverage_gaps(_curated(spark, tables_dir))
+
+
+def cube_state_product_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly totals at every level of state, product and year."""
+    return aggregates.cube_state_product_year(_curated(spark, tables_dir))
+
+
+def diesel_cross_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diesel in the oil-derivative dataset against the diesel dataset."""
+    return aggregates.diesel_cross_check(_curated(spark, tables_dir))
+
+
+def curated_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest run of each key of the published table."""
+    return aggregates.curated_dedup_latest(_curated(spark, tables_dir))
+
+
+def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume of each series against the same month a year earlier."""
+    return series.year_over_year_change(_curated(spark, tables_dir))
+
+
+def rolling_12_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing twelve-month volume of every series."""
+    return series.rolling_12_month_volume(_curated(spark, tables_dir))
+
+
+def year_to_date_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative volume since January of every series."""
+    return series.year_to_date_cumulative(_curated(spark, tables_dir))
+
+
+def series_linear_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares monthly trend of every series."""
+    return series.series_linear_trend(_curated(spark, tables_dir))
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months far from the usual level of their series."""
+    return series.volume_anomalies(_curated(spark, tables_dir))
+
+
+def missing_month_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their inner missing months filled on a straight line."""
+    return series.missing_month_imputation(_curated(spark, tables_dir))
+
+
+def monthly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next twelve months of every series from its trend and calendar-month effect."""
+    return series.monthly_volume_forecast(_curated(spark, tables_dir))
+
+
+def seasonal_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States grouped by the shape of their seasonal profile per product."""
+    return series.seasonal_profile_clusters(_curated(spark, tables_dir))
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of volumes per product and year."""
+    return series.approx_volume_quantiles(_curated(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landing folder
+
+
+def file_basename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File name of every landed file."""
+    return landing.file_names(_files(spark, tables_dir))
+
+
+def scan_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks of the landing folder with name, size, time and folder day."""
+    return landing.workbook_listing(_files(spark, tables_dir))
+
+
+def workbook_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery to use for each workbook name: the most recently modified."""
+    return landing.workbook_latest_versions(_files(spark, tables_dir))

@@ -11,6 +11,7 @@ Callers apply it after aggregating, to the few distinct labels, never to every r
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -63,10 +64,22 @@ def _nfc_series(values: pd.Series) -> pd.Series:
 _NFC_UDF = None
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send a small helper module's functions to Python workers inside the task closure.
+
+    Executors then need no copy of this package on their path; only the helper functions
+    a task uses travel with it.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def nfc(text: Column) -> Column:
     """Unicode NFC form of each value (NULL stays NULL), as an Arrow-batched pandas UDF."""
     global _NFC_UDF
     if _NFC_UDF is None:
+        ship_by_value(__name__)
         _NFC_UDF = pandas_udf(_nfc_series, "string")
     return _NFC_UDF(text)
 
