@@ -9,13 +9,19 @@ read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidysales.config import LEGACY_MONTH_COLUMNS, LOWER_IDS
+from tidysales.config import LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
 from tidysales.functions.dates import month_lookup
 from tidysales.operators import aggregates, landing, lineage, quality, reshape, series
 from tidysales.operators.reshape import raw_to_long
-from tidysales.plans import refresh
+from tidysales.plans import history, ingest, refresh
+from tidysales.sinks import storage
 from tidysales.sinks.storage import run_folder
+from tidysales.sources import snapshots
+from tidysales.sources import workbooks as wb
+from tidysales.sources.snapshots import latest_ingest_date
+from tidysales.streaming import jobs as stream_jobs
 from tidysales.sources.tables import (
     CURATED_SALES,
     EXTRACT_RUNS,
@@ -333,3 +339,112 @@ def scan_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery to use for each workbook name: the most recently modified."""
     return landing.workbook_latest_versions(_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- raw store and snapshots
+
+
+def scan_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest oil-derivative snapshot's sheet columns (fails when the day is missing)."""
+    raw = _raw(spark, tables_dir)
+    day = latest_ingest_date(raw, OIL_DATASET)
+    return snapshots.scan_daily_snapshot(raw, OIL_DATASET, day)
+
+
+def split_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows stored per dataset and day, with the rows each partition reads back."""
+    return storage.split_datasets(spark, _raw(spark, tables_dir), run_folder(spark, "raw-store"))
+
+
+def snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long rows of every landed day of both datasets, stored by dataset and day."""
+    return history.snapshot_backfill(spark, _raw(spark, tables_dir), run_folder(spark, "backfill"))
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def _decoded(spark, tables_dir, name):
+    folder = run_folder(spark, name)
+    return ingest.stage_decoded(spark, wb.xlsx_files(_files(spark, tables_dir)), f"{folder}/decoded"), folder
+
+
+def workbook_sheet_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheets and pivot caches of every readable workbook."""
+    decoded, _ = _decoded(spark, tables_dir, "catalog")
+    return wb.sheet_catalog(decoded)
+
+
+def extract_pivot_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records behind the pivot tables of every workbook; undecodable files are recorded aside."""
+    decoded, folder = _decoded(spark, tables_dir, "pivot-cache")
+    undecodable = decoded.where(F.col("kind") == "error").select("path", "status", "error")
+    undecodable.write.mode("overwrite").parquet(f"{folder}/undecodable")
+    return wb.pivot_cache_records(decoded)
+
+
+def unaccent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the sheet at position 1, under its header names without accents."""
+    decoded, _ = _decoded(spark, tables_dir, "sheets")
+    return wb.unaccented_sheet(decoded, 1)
+
+
+def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of the landing folder that cannot be landed, with the reason."""
+    files = _files(spark, tables_dir)
+    decoded, _ = _decoded(spark, tables_dir, "quarantine")
+    return wb.workbook_quarantine(files, decoded)
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest folder day whose workbooks land rows, decoded and landed as raw rows."""
+    files = _files(spark, tables_dir)
+    folder = run_folder(spark, "ingest")
+    day = ingest.latest_landable_day(spark, files, f"{folder}/days", all_datasets=False)
+    return ingest.ingest_workbooks(
+        spark, files, day, f"{folder}/raw", f"{folder}/quarantine", f"{folder}/stage"
+    )
+
+
+def fuel_sales_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh of the latest folder day that lands both datasets."""
+    files = _files(spark, tables_dir)
+    folder = run_folder(spark, "etl")
+    day = ingest.latest_landable_day(spark, files, f"{folder}/days", all_datasets=True)
+    return ingest.fuel_sales_etl(spark, files, day, folder, table_prefix="fuel_")
+
+
+# ---------------------------------------------------------------- streams over the landing folder
+
+
+def streaming_sales_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows streamed into the long table, restartable from the checkpoint."""
+    folder = run_folder(spark, "stream-unpivot")
+    return stream_jobs.run_sales_unpivot(
+        spark, tables_dir, f"{folder}/long", f"{folder}/checkpoint", pattern=f"{RAW_SALES_WIDE}.parquet"
+    )
+
+
+def streaming_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of landed rows per dataset and day, on time and late."""
+    folder = run_folder(spark, "stream-counts")
+    return stream_jobs.run_landing_counts(
+        spark, tables_dir, f"{folder}/counts", f"{folder}/checkpoint", pattern=f"{RAW_SALES_WIDE}.parquet"
+    )
+
+
+def streaming_latest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest landed value of every workbook month cell, kept as rows stream in."""
+    folder = run_folder(spark, "stream-cells")
+    return stream_jobs.run_latest_volume(
+        spark, tables_dir, f"{folder}/cells", f"{folder}/checkpoint", pattern=f"{RAW_SALES_WIDE}.parquet"
+    )
+
+
+def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed raw rows validated: the quarantined rows with their reasons."""
+    folder = run_folder(spark, "stream-quarantine")
+    return stream_jobs.run_quarantine(
+        spark, tables_dir, f"{folder}/long", f"{folder}/quarantine", f"{folder}/checkpoint",
+        pattern=f"{RAW_SALES_WIDE}.parquet",
+    )

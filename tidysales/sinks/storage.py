@@ -80,11 +80,27 @@ def append_partitions(df: DataFrame, root: str, partition_by: Sequence[str]) ->
     df.write.mode("append").partitionBy(*partition_by).parquet(root)
 
 
+def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] in ("Location", "Type")}
+
+
 def register_sql_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the Parquet files at path queryable by name; refresh when it already exists."""
+    """Make the Parquet files at path queryable by name, as an external table.
+
+    An existing entry over the same files is refreshed, so SQL sees their latest write.  An
+    external entry over other files is re-pointed (dropping an external table removes its
+    catalog entry only, never files); a managed table of that name is left alone and is an
+    error.
+    """
     if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        return
+        details = _table_details(spark, name)
+        if details.get("Location", "").rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
+            spark.catalog.refreshTable(name)
+            return
+        if details.get("Type", "").upper() != "EXTERNAL":
+            raise RuntimeError(f"table {name} exists and is not an external table over {path}")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
@@ -142,3 +158,56 @@ def utc_text(ts_col, spark: SparkSession):
     tz = spark.conf.get("spark.sql.session.timeZone")
     as_utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), ts_col.cast("timestamp_ntz"))
     return F.date_format(as_utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def read_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """A store partitioned by dataset and ingest_date, with typed partition columns."""
+    return (
+        spark.read.parquet(root)
+        .withColumn("dataset", F.col("dataset").cast("string"))
+        .withColumn("ingest_date", F.col("ingest_date").cast("date"))
+    )
+
+
+def split_datasets(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Store raw rows split by dataset and day, then count what each partition holds.
+
+    Reading a partition returns exactly the rows written to it, so the counts per
+    (dataset, ingest_date) equal those of the input, and no partition exists for a pair
+    without rows.  Partition columns come back from the folder names, so the count reads
+    no data columns.
+    """
+    land_partitions(raw, root)
+    stored = read_partitioned(spark, root)
+    return stored.groupBy("dataset", "ingest_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reland_day(spark: SparkSession, store_root: str, new_rows: DataFrame) -> DataFrame:
+    """Land one day's rows into a store; each dataset present replaces its partition of that day.
+
+    A dataset of the day without new rows keeps its stored rows (its partition is not
+    touched), other days stay exactly as stored, and no new rows at all is an error that
+    changes nothing.  Returns the whole store read back, in the raw column order.
+    """
+    columns = new_rows.columns
+    land_partitions(new_rows, store_root)
+    return read_partitioned(spark, store_root).select(*columns)
+
+
+def calendar_roundtrip(spark: SparkSession, values: DataFrame, path: str) -> DataFrame:
+    """Write dates and timestamps to Parquet and read them back, both as ISO text.
+
+    values: kind ('date' or 'timestamp'), day (date) and ts (timestamp); one of day and ts
+    is set.  The written text is computed before the write and stored beside the values,
+    so each row pairs what was written with what the file gives back.  Dates and
+    timestamps are written and read in the proleptic Gregorian calendar without rebasing;
+    timestamps are rendered in UTC whatever the session time zone.
+    """
+    def text(day, ts):
+        return F.when(F.col("kind") == "date", F.date_format(day, "yyyy-MM-dd")).otherwise(utc_text(ts, spark))
+
+    stamped = values.select("kind", "day", "ts", text(F.col("day"), F.col("ts")).alias("written"))
+    with proleptic_parquet_writes(spark):
+        stamped.write.mode("overwrite").parquet(path)
+    back = read_proleptic(spark, path)
+    return back.select("kind", "written", text(F.col("day"), F.col("ts")).alias("read_back"))
