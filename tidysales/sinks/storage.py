@@ -64,12 +64,16 @@ def land_partitions(
     """Write rows under their partitions, replacing only the partitions that receive rows.
 
     Dynamic partition overwrite keeps every other day and dataset as stored.  With no rows it
-    would silently keep the old partition, so an empty landing is refused first.
+    would silently keep the old partition, so an empty landing is refused first.  The
+    rebalance hint gathers each partition's rows in few tasks (few files per folder, instead
+    of one file per task and folder) and lets adaptive execution split a hot day over
+    several tasks.
     """
     if require and not df.take(1):
         raise EmptyLandingError(f"refusing to land an empty dataset at {root}")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(root)
