@@ -163,7 +163,8 @@ def curated_vs_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_monthly_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National monthly fact per state code and normalised product, over current landings."""
-    return aggregates.clean_monthly_sales_fact(_current_long(spark, tables_dir), _states(spark, tables_dir))
+    labels = _raw(spark, tables_dir).select(F.col("ESTADO").alias("uf"), F.col("COMBUSTIVEL").alias("product"))
+    return aggregates.clean_monthly_sales_fact(_current_long(spark, tables_dir), _states(spark, tables_dir), labels)
 
 
 # ---------------------------------------------------------------- quality

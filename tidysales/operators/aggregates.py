@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidysales.config import DIESEL_DATASET, OIL_DATASET
-from tidysales.functions.text import fold_text, label_key, label_key_py
+from tidysales.functions.text import label_key_py
 from tidysales.operators.joins import join_checked
-from tidysales.operators.quality import state_lookup
+from tidysales.operators.quality import label_dictionary, state_dictionary, state_lookup
 
 # The product label, as the oil-derivative sheet writes it, whose volume is diesel.
 OIL_DIESEL_LABEL = "ÓLEO DIESEL (m3)"
@@ -72,9 +72,8 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
     join run on one row per state label and month rather than on every row.
     """
     per_state = dated(curated).groupBy("dataset", "uf", "year_month").agg(F.sum("volume").alias("volume"))
-    keyed = per_state.withColumn("state_key", fold_text(F.col("uf")))
-    lookup = state_lookup(states).select("state_key", "estado", "regiao")
-    matched = join_checked(keyed, lookup, on="state_key", how="left")
+    names = state_dictionary(per_state, "uf", states).select("uf", "estado", "regiao")
+    matched = join_checked(per_state, names, on="uf", how="left")
     return matched.groupBy("dataset", "regiao", "year_month").agg(
         F.sum("volume").alias("volume"),
         F.countDistinct("estado").alias("states"),
@@ -83,11 +82,8 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
 
 def state_code_enrichment(curated: DataFrame, states: DataFrame) -> DataFrame:
     """Every long row once, plus the two-letter code and region of its state (NULL if unknown)."""
-    keyed = curated.withColumn("state_key", fold_text(F.col("uf")))
-    lookup = state_lookup(states).select("state_key", F.col("uf").alias("uf_code"), "regiao")
-    return join_checked(keyed, lookup, on="state_key", how="left").select(
-        *curated.columns, "uf_code", "regiao"
-    )
+    names = state_dictionary(curated, "uf", states).select("uf", "uf_code", "regiao")
+    return join_checked(curated, names, on="uf", how="left").select(*curated.columns, "uf_code", "regiao")
 
 
 def product_share_by_state(curated: DataFrame) -> DataFrame:
@@ -196,16 +192,17 @@ def cube_state_product_year(curated: DataFrame) -> DataFrame:
 def diesel_cross_check(curated: DataFrame, oil_label: str = OIL_DIESEL_LABEL) -> DataFrame:
     """Diesel in the oil-derivative dataset against the diesel dataset, per state and month.
 
-    Oil rows are combined per product label first; the label key (a Python step) then runs
-    on those few rows only.  The two sides meet in a full outer join, NULL state equal to
+    Oil rows are combined per product label first; the label key (a Python step) runs on the
+    distinct labels only.  The two sides meet in a full outer join, NULL state equal to
     NULL state.
     """
     rows = valued(curated)
+    per_product = (
+        rows.where(F.col("dataset") == OIL_DATASET).groupBy("uf", "year_month", "product").agg(F.sum("volume").alias("v"))
+    )
+    diesel_labels = label_dictionary(per_product, "product").where(F.col("label_key") == F.lit(label_key_py(oil_label)))
     oil = (
-        rows.where(F.col("dataset") == OIL_DATASET)
-        .groupBy("uf", "year_month", "product")
-        .agg(F.sum("volume").alias("v"))
-        .where(label_key(F.col("product")) == F.lit(label_key_py(oil_label)))
+        join_checked(per_product, diesel_labels.select("product"), on="product", how="left_semi")
         .groupBy("uf", "year_month")
         .agg(F.sum("v").alias("oil_diesel_volume"))
     )
@@ -225,23 +222,27 @@ def diesel_cross_check(curated: DataFrame, oil_label: str = OIL_DIESEL_LABEL) ->
     )
 
 
-def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame) -> DataFrame:
+def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """National fact table per state code, normalised product label and month.
 
     Long rows are combined per (dataset, month, state label, product label, workbook) first;
-    state folding, the lookup join (rows of unknown states drop out) and the Python label
-    key then run on those combined rows, and a second aggregation merges label variants.
+    state folding and the Python label key run on the distinct labels only, whose small
+    dictionaries join the combined rows (rows of unknown states drop out), and a second
+    aggregation merges label variants.  `labels` (columns uf, product) is where the
+    dictionaries take their distinct labels from; any superset of the rows' labels will do,
+    such as a one-column scan of the raw table, which spares recomputing the rows' lineage.
     """
     rows = current_long.where(F.col("year_month").isNotNull())
+    labels = current_long if labels is None else labels
     combined = rows.groupBy("dataset", "year_month", "uf", "product", "source_file").agg(
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")
     )
-    keyed = combined.withColumn("state_key", fold_text(F.col("uf")))
-    lookup = state_lookup(states).select("state_key", F.col("uf").alias("uf_code"))
-    matched = join_checked(keyed, lookup, on="state_key", how="inner")
+    codes = state_dictionary(labels, "uf", states).select("uf", "uf_code")
+    keys = label_dictionary(labels, "product", "product_key")
+    with_code = join_checked(combined, codes, on="uf", how="inner")
+    matched = join_checked(with_code, keys, on="product", how="left")
     return (
-        matched.withColumn("product_key", label_key(F.col("product")))
-        .groupBy("dataset", "year_month", "uf_code", "product_key")
+        matched.groupBy("dataset", "year_month", "uf_code", "product_key")
         .agg(
             F.sum("volume").alias("volume"),
             F.countDistinct("source_file").alias("files"),

@@ -1,10 +1,16 @@
-"""Joins against a side whose size is checked before it is broadcast.
+"""Joins against a small side whose size is checked before it is broadcast.
 
 A broadcast join ships the small side to every executor and avoids shuffling the large
 side, which also sidesteps skew on a hot key.  It is only safe when the small side is known
-to be small, so its row count is checked first (the check stops counting at the limit);
-beyond the limit the join is left to Spark's shuffle join, where adaptive execution splits
-skewed partitions.
+to be small, so it happens in one of two checked ways:
+
+* for a cheap source, such as a dimension table read from storage, its row count is checked
+  first (the count stops at the limit) and the side is broadcast only within the limit;
+* for a side derived from large data (distinct labels, chosen runs), counting would run its
+  whole lineage a second time, so the decision is left to adaptive execution: Spark
+  materialises that side's shuffle, measures it, and broadcasts it only when it is under
+  `spark.sql.adaptive.autoBroadcastJoinThreshold`; otherwise the join stays a shuffle join
+  whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DIMENSION_ROWS = 1_000_000
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+def fits_broadcast(small: DataFrame, max_rows: int = DIMENSION_ROWS) -> bool:
     """True when the DataFrame has at most max_rows rows (counts no further than that)."""
     return small.limit(max_rows + 1).count() <= max_rows
 
@@ -25,11 +31,16 @@ def join_checked(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join, broadcasting the small side only when its row count is within max_rows."""
-    right = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(right, on=on, how=how)
+    """Join a small side, broadcast only after a size check.
+
+    With max_rows, the side's row count is checked now (use for cheap sources); without it,
+    adaptive execution checks the measured size at run time.
+    """
+    if max_rows is not None and fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:

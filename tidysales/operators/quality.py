@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidysales.config import MONTH_COLUMNS, RAW_IDS_AND_LANDING
 from tidysales.functions.text import fold_text, label_key
-from tidysales.operators.joins import join_checked
+from tidysales.operators.joins import DIMENSION_ROWS, join_checked
 
 REASON_NULL_YEAR = "null_year"
 REASON_BAD_YEAR = "bad_year"
@@ -109,12 +109,33 @@ def state_lookup(states: DataFrame) -> DataFrame:
     return states.select(fold_text(F.col("estado")).alias("state_key"), "estado", "uf", "regiao")
 
 
+def state_dictionary(labels: DataFrame, label: str, states: DataFrame) -> DataFrame:
+    """Distinct state labels as written, each with its matched state (inner: unmatched drop out).
+
+    Folding runs once per distinct label, not once per row.  Columns: the label column,
+    estado, uf_code, regiao.
+    """
+    distinct = labels.select(label).where(F.col(label).isNotNull()).distinct()
+    keyed = distinct.withColumn("state_key", fold_text(F.col(label)))
+    lookup = state_lookup(states).select("state_key", "estado", F.col("uf").alias("uf_code"), "regiao")
+    return join_checked(keyed, lookup, on="state_key", how="inner", max_rows=DIMENSION_ROWS).drop("state_key")
+
+
+def label_dictionary(labels: DataFrame, label: str, key: str = "label_key") -> DataFrame:
+    """Distinct labels as written, each with its label key (NFC, spaces squeezed, upper case).
+
+    The Python NFC step runs once per distinct label.
+    """
+    distinct = labels.select(label).where(F.col(label).isNotNull()).distinct()
+    return distinct.withColumn(key, label_key(F.col(label)))
+
+
 def region_state_mismatch(raw: DataFrame, states: DataFrame) -> DataFrame:
     """(ESTADO, REGIAO) pairs whose state is unknown or whose region is not that state's."""
     pairs = raw.groupBy("ESTADO", "REGIAO").agg(F.count(F.lit(1)).alias("rows"))
     keyed = pairs.withColumn("state_key", fold_text(F.col("ESTADO")))
     lookup = state_lookup(states).select("state_key", F.col("regiao").alias("expected_regiao"))
-    matched = join_checked(keyed, lookup, on="state_key", how="left")
+    matched = join_checked(keyed, lookup, on="state_key", how="left", max_rows=DIMENSION_ROWS)
     unknown = F.col("expected_regiao").isNull()
     wrong = ~unknown & (F.col("REGIAO").isNull() | (fold_text(F.col("REGIAO")) != F.col("expected_regiao")))
     issue = F.when(unknown, F.lit("unknown_state")).when(wrong, F.lit("wrong_region"))

@@ -18,6 +18,7 @@ from tidysales.config import MONTH_COLUMNS, RAW_IDS_AND_LANDING
 from tidysales.functions.dates import utc_date
 from tidysales.operators.quality import row_reasons
 from tidysales.operators.reshape import raw_to_long
+from tidysales.sinks.storage import land_partitions
 from tidysales.sources.tables import RAW_SCHEMA
 
 CELL_KEY = ("dataset", "source_file", "COMBUSTIVEL", "ANO", "REGIAO", "ESTADO", "month")
@@ -31,12 +32,29 @@ def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", fil
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
-    """Start a stream; with available_now, process everything present and stop."""
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer, checkpoint: str, available_now: bool = True, spark: SparkSession | None = None):
+    """Start a stream; with available_now, process everything present and stop.
+
+    Stateful jobs pass their session: their state then lives in RocksDB on local disk,
+    checkpointed to the shared folder, instead of in executor memory, unless the session
+    already names a state store.  The choice is kept in the checkpoint, so a restart uses
+    the same store.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    if spark is not None and spark.conf.get(STATE_STORE_CONF, None) in (None, ""):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE_CONF)
+    else:
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -51,15 +69,27 @@ def sales_unpivot_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_sales_unpivot(spark, source: str, sink: str, checkpoint: str, pattern="*.parquet", files_per_batch=None):
-    """Append the long form of every landed raw row to a table partitioned by dataset and day."""
+    """Append the long form of every landed raw row to a table partitioned by dataset and day.
+
+    Each micro-batch is written as a batch job, under dataset=/ingest_date=/batch_id=
+    folders with dynamic overwrite: a batch replayed after a restart replaces exactly its
+    own files, and the batch write gets adaptive execution (the rebalance hint gathers a
+    folder's rows in few tasks and splits a hot day), which a file sink does not.
+    """
     long = sales_unpivot_stream(raw_stream(spark, source, pattern, files_per_batch))
-    writer = long.writeStream.format("parquet").option("path", sink).partitionBy("dataset", "ingest_date")
-    _run(writer.outputMode("append"), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_partitions(batch.withColumn("batch_id", F.lit(batch_id)), sink, UNPIVOT_PARTITIONS, require=False)
+
+    _run(long.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return read_unpivot_sink(spark, sink)
 
 
+UNPIVOT_PARTITIONS = ("dataset", "ingest_date", "batch_id")
+
+
 def read_unpivot_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Committed rows of the long table (the file sink log hides uncommitted files)."""
+    """Rows of the long table written by completed batches."""
     return spark.read.parquet(sink).select(
         "dataset", F.col("ingest_date").cast("date").alias("ingest_date"), "source_file", "year_month", "uf",
         "product", "unit", "volume", "created_at",
@@ -94,7 +124,7 @@ def run_landing_counts(spark, source: str, table: str, checkpoint: str, pattern=
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(table)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark=spark)
     return read_landing_counts(spark, table)
 
 
@@ -144,7 +174,7 @@ def run_latest_volume(spark, source: str, table: str, checkpoint: str, pattern="
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(table)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark=spark)
     return read_latest_volume(spark, table)
 
 
