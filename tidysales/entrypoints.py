@@ -176,9 +176,10 @@ def total_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows unfit for the curated table, with their reasons."""
-    _, bad = quality.quarantine_split(_raw(spark, tables_dir))
-    return quality.quarantine_report(bad)
+    """Raw rows unfit for the curated table, with their reasons; fit rows go on to the long table."""
+    folder = run_folder(spark, "quarantine")
+    stored = history.quarantine_and_publish(spark, _raw(spark, tables_dir), f"{folder}/quarantine", f"{folder}/curated")
+    return quality.quarantine_report(stored)
 
 
 def duplicate_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

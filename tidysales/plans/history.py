@@ -11,7 +11,8 @@ from tidysales.functions.dates import load_timestamp
 from tidysales.operators.aggregates import NATURAL_KEY
 from tidysales.operators.joins import join_checked
 from tidysales.operators.reshape import raw_to_long
-from tidysales.sinks.storage import land_partitions
+from tidysales.operators.quality import quarantine_split
+from tidysales.sinks.storage import land_partitions, overwrite_table
 from tidysales.sources.snapshots import day_rows, require_rows
 
 LONG_WITH_DATASET = ("dataset", "year_month", "uf", "product", "unit", "volume", "created_at")
@@ -81,3 +82,21 @@ def curated_upsert(
     merged.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def quarantine_and_publish(
+    spark: SparkSession,
+    raw: DataFrame,
+    quarantine_path: str,
+    curated_path: str,
+    created_at: _dt.datetime | None = None,
+) -> DataFrame:
+    """Split raw rows: bad rows with their reasons to a quarantine table, good rows on to the long table.
+
+    Each raw row is judged on its own, repeated rows separately, and lands on exactly one
+    side.  Returns the quarantine table as stored.
+    """
+    fit, bad = quarantine_split(raw)
+    overwrite_table(bad, quarantine_path)
+    overwrite_table(raw_to_long(fit, keep=("dataset",), created_at=created_at).select(*LONG_WITH_DATASET), curated_path)
+    return spark.read.parquet(quarantine_path)
