@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysales.config import LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
+from tidysales.config import DIESEL_DATASET, LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
+from tidysales.functions import dates
 from tidysales.functions.dates import month_lookup
-from tidysales.operators import aggregates, landing, lineage, quality, reshape, series
+from tidysales.operators import aggregates, columns, landing, lineage, quality, reshape, series
 from tidysales.operators.reshape import raw_to_long
 from tidysales.plans import history, ingest, refresh
 from tidysales.sinks import storage
@@ -450,3 +451,80 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, f"{folder}/long", f"{folder}/quarantine", f"{folder}/checkpoint",
         pattern=f"{RAW_SALES_WIDE}.parquet",
     )
+
+
+# ---------------------------------------------------------------- building blocks on the latest snapshot
+
+
+def _latest_oil_sheet(spark, tables_dir):
+    raw = _raw(spark, tables_dir)
+    return snapshots.scan_daily_snapshot(raw, OIL_DATASET, latest_ingest_date(raw, OIL_DATASET))
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed raw table, with the schema from the Parquet footer."""
+    return _raw(spark, tables_dir)
+
+
+def sink_raw_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw wide rows, TOTAL included, written as Parquet and read back."""
+    path = f"{run_folder(spark, 'raw-copy')}/raw"
+    storage.overwrite_table(_raw(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def scan_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the sheet at position 1 of every readable workbook, under its header as written."""
+    decoded, _ = _decoded(spark, tables_dir, "sheet-scan")
+    return wb.sheet_rows_with_header(decoded, 1)
+
+
+def drop_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest oil-derivative snapshot without its annual TOTAL column."""
+    return columns.drop_total(_latest_oil_sheet(spark, tables_dir))
+
+
+def lowercase_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest oil-derivative snapshot, TOTAL dropped, with lower-case column names."""
+    return columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+
+
+def alias_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lower-cased snapshot with estado copied to uf and combustivel to product."""
+    sheet = columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+    return sheet.select("*", *columns.alias_columns({"estado": "uf", "combustivel": "product"}))
+
+
+def constant_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lower-cased snapshot with the constant unit column."""
+    sheet = columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+    return sheet.select("*", columns.constant_unit())
+
+
+def project_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest oil-derivative snapshot as the six output columns of the long table."""
+    return reshape.sheet_to_long(_latest_oil_sheet(spark, tables_dir))
+
+
+def load_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest diesel snapshot as long rows, all stamped with one load instant."""
+    raw = _raw(spark, tables_dir)
+    sheet = snapshots.scan_daily_snapshot(raw, DIESEL_DATASET, latest_ingest_date(raw, DIESEL_DATASET))
+    return reshape.sheet_to_long(sheet)
+
+
+def month_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpivoted raw rows with the month number of their month label (NULL for other labels)."""
+    return reshape.unpivot_months(_raw(spark, tables_dir)).withColumn("month", dates.month_number(F.col("mes")))
+
+
+def concat_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpivoted raw rows with their unpadded 'year-month' label (NULL when a part is NULL)."""
+    months = month_number(spark, tables_dir)
+    return months.withColumn("label", dates.concat_year_month(F.col("ano"), F.col("month")))
+
+
+def parse_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpivoted raw rows with the first day of the month their label names (NULL if not a date)."""
+    labelled = concat_year_month(spark, tables_dir)
+    return labelled.withColumn("year_month", dates.parse_year_month(F.col("label")))
