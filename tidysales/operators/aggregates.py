@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidysales.config import DIESEL_DATASET, OIL_DATASET
 from tidysales.functions.text import label_key_py
 from tidysales.operators.joins import join_checked
-from tidysales.operators.quality import label_dictionary, state_dictionary, state_lookup
+from tidysales.operators.quality import label_dictionary, state_dictionary
 
 # The product label, as the oil-derivative sheet writes it, whose volume is diesel.
 OIL_DIESEL_LABEL = "ÓLEO DIESEL (m3)"

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysales.sources.snapshots import MissingSnapshotError
-
 
 class EmptyLandingError(RuntimeError):
     """A landing or overwrite with no rows was refused."""
@@ -80,10 +78,6 @@ def land_partitions(
     )
 
 
-def append_partitions(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(root)
-
-
 def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] in ("Location", "Type")}
@@ -108,20 +102,6 @@ def register_sql_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Overwrite a table's files and refresh its catalog entry so SQL sees the new rows."""
-    overwrite_table(df, path)
-    register_sql_table(spark, name, path)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def require_day(df: DataFrame, what: str) -> DataFrame:
-    if not df.take(1):
-        raise MissingSnapshotError(f"{what}: no rows")
-    return df
-
-
 _REBASE_CONFS = (
     "spark.sql.parquet.datetimeRebaseModeInWrite",
     "spark.sql.parquet.int96RebaseModeInWrite",

@@ -7,7 +7,6 @@ from pyspark.sql.types import (
     BinaryType,
     DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -41,36 +40,6 @@ RAW_SCHEMA = StructType(
     ]
 )
 
-SHEET_SCHEMA = StructType([f for f in RAW_SCHEMA.fields if f.name not in
-                           ("dataset", "ingest_date", "run_id", "source_file", "landed_at")])
-
-CURATED_SCHEMA = StructType(
-    [
-        StructField("dataset", StringType()),
-        StructField("year_month", DateType()),
-        StructField("uf", StringType()),
-        StructField("product", StringType()),
-        StructField("unit", StringType()),
-        StructField("volume", DoubleType()),
-        StructField("created_at", TimestampType()),
-    ]
-)
-
-RUN_LOG_SCHEMA = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("run_date", DateType()),
-        StructField("dataset", StringType()),
-        StructField("source_file", StringType()),
-        StructField("attempt", IntegerType()),
-        StructField("status", StringType()),
-        StructField("error", StringType()),
-        StructField("rows_landed", LongType()),
-        StructField("started_at", TimestampType()),
-        StructField("finished_at", TimestampType()),
-    ]
-)
-
 FILES_SCHEMA = StructType(
     [
         StructField("path", StringType()),
