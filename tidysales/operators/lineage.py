@@ -164,35 +164,28 @@ def snapshot_revisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Month cells a workbook revised between consecutive committed landings of a dataset.
 
     A landing is the committed run chosen per (dataset, source_file, day), its exact repeats
-    counted once; an identity with two different rows in one landing is skipped.  Each
-    landing meets the previous landing day of the same workbook and dataset on the row
-    identity (NULL equal to NULL), and the twelve month pairs are unpivoted and compared.
+    counted once; an identity with two different rows in one landing is skipped.  A window
+    over (dataset, source_file, identity) ordered by day gives each row its previous
+    occurrence (NULL identity parts group together); it is compared only when that
+    occurrence is on the workbook's previous landing day, taken from the small table of
+    landing days.  The twelve month pairs are then unpivoted and compared.
     """
     landed = committed_raw_rows(raw, runs).select(*TRIPLE, *IDENTITY, *MONTH_COLUMNS).distinct()
     single = landed.groupBy(*TRIPLE, *IDENTITY).agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.struct(*MONTH_COLUMNS)).alias("cells")
+        F.count(F.lit(1)).alias("n"), F.first(F.struct(*MONTH_COLUMNS)).alias("new")
     ).where(F.col("n") == 1)
     days = single.select(*TRIPLE).distinct()
     prev_day = F.lag("ingest_date").over(Window.partitionBy("dataset", "source_file").orderBy("ingest_date"))
     pairs = days.withColumn("prev_ingest_date", prev_day).where(F.col("prev_ingest_date").isNotNull())
-    cur = single.join(pairs, on=list(TRIPLE), how="inner").select(
-        *TRIPLE, "prev_ingest_date", *IDENTITY, F.col("cells").alias("new")
+    history = Window.partitionBy("dataset", "source_file", *IDENTITY).orderBy("ingest_date")
+    with_prev = single.select(
+        *TRIPLE, *IDENTITY, "new",
+        F.lag("ingest_date").over(history).alias("seen_before"),
+        F.lag("new").over(history).alias("old"),
     )
-    old = single.select(
-        F.col("dataset").alias("o_dataset"),
-        F.col("source_file").alias("o_source_file"),
-        F.col("ingest_date").alias("o_day"),
-        *[F.col(c).alias(f"o_{c}") for c in IDENTITY],
-        F.col("cells").alias("old"),
+    both = join_checked(with_prev, pairs, on=list(TRIPLE), how="inner").where(
+        F.col("seen_before") == F.col("prev_ingest_date")
     )
-    cond = (
-        (F.col("dataset") == F.col("o_dataset"))
-        & (F.col("source_file") == F.col("o_source_file"))
-        & (F.col("prev_ingest_date") == F.col("o_day"))
-    )
-    for c in IDENTITY:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-    both = cur.join(old, on=cond, how="inner")
     cells = F.array(
         *[
             F.struct(F.lit(i).alias("month"), F.col(f"old.{m}").alias("old_volume"), F.col(f"new.{m}").alias("new_volume"))
