@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidysales.config import DIESEL_DATASET, OIL_DATASET
 from tidysales.functions.text import label_key_py
-from tidysales.operators.joins import join_checked
+from tidysales.operators.joins import LABEL_ROWS, join_checked
 from tidysales.operators.quality import label_dictionary, state_dictionary
 
 # The product label, as the oil-derivative sheet writes it, whose volume is diesel.
@@ -73,7 +73,7 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
     """
     per_state = dated(curated).groupBy("dataset", "uf", "year_month").agg(F.sum("volume").alias("volume"))
     names = state_dictionary(per_state, "uf", states).select("uf", "estado", "regiao")
-    matched = join_checked(per_state, names, on="uf", how="left")
+    matched = join_checked(per_state, names, on="uf", how="left", max_rows=LABEL_ROWS)
     return matched.groupBy("dataset", "regiao", "year_month").agg(
         F.sum("volume").alias("volume"),
         F.countDistinct("estado").alias("states"),
@@ -83,7 +83,9 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
 def state_code_enrichment(curated: DataFrame, states: DataFrame) -> DataFrame:
     """Every long row once, plus the two-letter code and region of its state (NULL if unknown)."""
     names = state_dictionary(curated, "uf", states).select("uf", "uf_code", "regiao")
-    return join_checked(curated, names, on="uf", how="left").select(*curated.columns, "uf_code", "regiao")
+    return join_checked(curated, names, on="uf", how="left", max_rows=LABEL_ROWS).select(
+        *curated.columns, "uf_code", "regiao"
+    )
 
 
 def product_share_by_state(curated: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ def diesel_cross_check(curated: DataFrame, oil_label: str = OIL_DIESEL_LABEL) ->
     )
     diesel_labels = label_dictionary(per_product, "product").where(F.col("label_key") == F.lit(label_key_py(oil_label)))
     oil = (
-        join_checked(per_product, diesel_labels.select("product"), on="product", how="left_semi")
+        join_checked(per_product, diesel_labels.select("product"), on="product", how="left_semi", max_rows=LABEL_ROWS)
         .groupBy("uf", "year_month")
         .agg(F.sum("v").alias("oil_diesel_volume"))
     )
@@ -239,8 +241,8 @@ def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame, labels:
     )
     codes = state_dictionary(labels, "uf", states).select("uf", "uf_code")
     keys = label_dictionary(labels, "product", "product_key")
-    with_code = join_checked(combined, codes, on="uf", how="inner")
-    matched = join_checked(with_code, keys, on="product", how="left")
+    with_code = join_checked(combined, codes, on="uf", how="inner", max_rows=LABEL_ROWS)
+    matched = join_checked(with_code, keys, on="product", how="left", max_rows=LABEL_ROWS)
     return (
         matched.groupBy("dataset", "year_month", "uf_code", "product_key")
         .agg(

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSION_ROWS = 1_000_000
+# Label dictionaries (distinct state or product labels) are checked against the same bound;
+# their lineage is a one-column scan and a distinct, so counting them first is cheap.
+LABEL_ROWS = DIMENSION_ROWS
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = DIMENSION_ROWS) -> bool:
