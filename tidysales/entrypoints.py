@@ -528,3 +528,13 @@ def parse_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpivoted raw rows with the first day of the month their label names (NULL if not a date)."""
     labelled = concat_year_month(spark, tables_dir)
     return labelled.withColumn("year_month", dates.parse_year_month(F.col("label")))
+
+
+def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume of each series against the month before."""
+    return series.month_over_month_change(_curated(spark, tables_dir))
+
+
+def dataset_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest load and latest reported month of each dataset of the published table."""
+    return aggregates.dataset_freshness(_curated(spark, tables_dir))

@@ -312,3 +312,36 @@ def curated_dedup_latest(curated: DataFrame) -> DataFrame:
     for k in NATURAL_KEY:
         cond = cond & F.col(k).eqNullSafe(F.col(f"l_{k}"))
     return join_checked(curated, latest, on=cond, how="left_semi")
+
+
+def dataset_freshness(curated: DataFrame) -> DataFrame:
+    """Per dataset: the latest load, the latest month with a volume, and that month's coverage.
+
+    A dataset is a very hot key, so there is no join on it: a first aggregation per
+    (dataset, month) combines map-side, and a second one over those few rows per dataset
+    picks the latest month with max_by.
+    """
+    has_volume = F.col("volume").isNotNull()
+    per_month = curated.groupBy("dataset", "year_month").agg(
+        F.max("created_at").alias("last_created_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("volume").alias("valued"),
+        F.countDistinct(F.when(has_volume, F.col("uf"))).alias("states"),
+        F.countDistinct(F.when(has_volume, F.col("product"))).alias("products"),
+        F.sum("volume").alias("volume"),
+    )
+    month_with_volume = F.when((F.col("valued") > 0) & F.col("year_month").isNotNull(), F.col("year_month"))
+    latest = per_month.groupBy("dataset").agg(
+        F.sum("rows").alias("rows"),
+        F.max("last_created_at").alias("last_created_at"),
+        F.max(month_with_volume).alias("last_month"),
+        F.max_by(F.struct("valued", "states", "products", "volume"), month_with_volume).alias("m"),
+    )
+    in_month = F.col("last_month").isNotNull()
+    return latest.select(
+        "dataset", "rows", "last_created_at", "last_month",
+        F.when(in_month, F.col("m.valued")).otherwise(0).alias("rows_last_month"),
+        F.when(in_month, F.col("m.states")).otherwise(0).alias("states_last_month"),
+        F.when(in_month, F.col("m.products")).otherwise(0).alias("products_last_month"),
+        F.when(in_month, F.col("m.volume")).alias("volume_last_month"),
+    )
