@@ -140,3 +140,17 @@ def test_upsert_rewrites_in_place_and_reruns_the_same(spark, raw, scratch):
         results.append(sorted(map(tuple, merged.drop("created_at").collect()), key=repr))
         assert merged.where(F.col("created_at") > F.lit(day)).select("created_at").distinct().count() == 1
     assert results[0] == results[1]
+
+
+def test_current_rows_prune_days_of_a_landed_store(spark, raw, scratch):
+    """On a store partitioned by dataset and day, only days with a chosen run are read."""
+    from tidysales.operators.lineage import current_raw_rows
+
+    runs = read_table(spark, tables("sf0.001"), "extract_runs")
+    store = f"{scratch}/raw"
+    storage.land_partitions(raw, store)
+    current = current_raw_rows(storage.read_partitioned(spark, store), runs)
+    current.write.format("noop").mode("overwrite").save()
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(ingest_date" in plan
+    assert current.count() == current_raw_rows(raw, runs).count()
