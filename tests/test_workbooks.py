@@ -137,3 +137,9 @@ def test_ingest_replaces_only_its_day(spark, scratch):
     with pytest.raises(EmptyLandingError):
         ingest_workbooks(spark, nothing, dt.date(2022, 10, 17), raw, quarantine, f"{scratch}/s4")
     assert spark.read.parquet(raw).count() == 3 + 2 * len(DIESEL)
+
+
+def test_decoded_schema_matches_reader_fields():
+    from tidysales.sources import xlsx
+
+    assert tuple(f.name for f in wb.DECODED_SCHEMA.fields) == xlsx.FIELDS

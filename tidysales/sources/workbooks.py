@@ -43,6 +43,7 @@ SHEET_HEADER = ["COMBUSTÍVEL", "ANO", "REGIÃO", "ESTADO", *MONTH_COLUMNS, "TOT
 TEXT_COLUMNS = {"COMBUSTÍVEL", "REGIÃO", "ESTADO", "COMBUSTIVEL", "REGIAO"}
 INTEGER_COLUMNS = {"ANO"}
 
+# Schema of the reader's rows; field order is that of xlsx.FIELDS.
 DECODED_SCHEMA = StructType(
     [
         StructField("path", StringType()),
@@ -77,7 +78,7 @@ def decode_workbooks(files: DataFrame, header=None, datasets=None) -> DataFrame:
     """Decoded parts and rows of each workbook (see `xlsx.decode`), one workbook per call."""
     header = list(SHEET_HEADER if header is None else header)
     datasets = _dataset_spec() if datasets is None else list(datasets)
-    columns = [f.name for f in DECODED_SCHEMA.fields]
+    columns = list(xlsx.FIELDS)
     ship_by_value(xlsx.__name__)
     decode = xlsx.decode
 

@@ -178,7 +178,7 @@ def split_value(value):
 
 
 def decode(path: str, content: bytes, expected_header: list[str], datasets: list[tuple[str, int, int]]):
-    """Rows describing one workbook, as dicts of the decoded schema.
+    """Rows describing one workbook, as tuples in the order of FIELDS.
 
     One summary row per sheet and per cache (record NULL, rows = its data row count), one
     row per sheet data row or cache record, one 'file' row telling whether any dataset has
@@ -195,13 +195,14 @@ def decode(path: str, content: bytes, expected_header: list[str], datasets: list
         yield _row(path, "error", status="unreadable", error=f"{type(exc).__name__}: {exc}")
 
 
-def _row(path, kind, **kw):
-    base = dict(
-        path=path, kind=kind, position=None, name=None, record=None, rows=None, fields=None,
-        texts=None, numbers=None, header_ok=None, dataset=None, status=None, error=None,
-    )
-    base.update(kw)
-    return base
+FIELDS = ("path", "kind", "position", "name", "record", "rows", "fields", "texts", "numbers",
+          "header_ok", "dataset", "status", "error")
+
+
+def _row(path, kind, position=None, name=None, record=None, rows=None, fields=None, texts=None,
+         numbers=None, header_ok=None, dataset=None, status=None, error=None):
+    """One output row as a tuple in the order of FIELDS."""
+    return (path, kind, position, name, record, rows, fields, texts, numbers, header_ok, dataset, status, error)
 
 
 def _decode_open(path, wb, expected_header, datasets):
