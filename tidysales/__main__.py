@@ -5,7 +5,7 @@
 
 JOB is a name from `tidysales.entrypoints` (e.g. oil_derivative_sales, monthly_product_totals);
 TABLES_DIR is the folder holding one Parquet table per input name.  With --out the result is
-written there as Parquet (replacing what was there); otherwise N rows are shown.  The
+written there as Parquet (the path must not exist yet); otherwise N rows are shown.  The
 session comes from spark-submit's configuration; the master is never set here.
 """
 
@@ -33,13 +33,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidysales", description="Run a tidysales job over a folder of tables.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("tables_dir")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet; the path must not exist")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidysales {args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
