@@ -12,7 +12,7 @@ from tidysales.operators.aggregates import NATURAL_KEY
 from tidysales.operators.joins import join_checked
 from tidysales.operators.reshape import raw_to_long
 from tidysales.operators.quality import quarantine_split
-from tidysales.sinks.storage import land_partitions, overwrite_table
+from tidysales.sinks.storage import land_partitions, overwrite_table, run_folder
 from tidysales.sources.snapshots import day_rows, require_rows
 
 LONG_WITH_DATASET = ("dataset", "year_month", "uf", "product", "unit", "volume", "created_at")
@@ -72,13 +72,13 @@ def curated_upsert(
 ) -> DataFrame:
     """Merge one day's long rows into the published table and rewrite it at `target`.
 
-    The merge is computed from the current table, written to a new location beside the
-    target and only then moved into place by a second overwrite from that copy, so a
-    failure never leaves a half-written table.  Rerunning for the same day gives the same
-    rows apart from created_at.
+    The merge is computed from the current table and written first to a fresh folder of the
+    shared root, then copied over the target, so the target is never read and written by the
+    same job and a failed merge leaves it untouched.  Rerunning from the same published table
+    and day gives the same rows apart from created_at.
     """
     merged = merge_curated(curated, day_long_rows(raw, run_date, load_timestamp(created_at)))
-    staged = f"{target}.next"
+    staged = f"{run_folder(spark, 'upsert-stage')}/merged"
     merged.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
