@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidysales.config import DATASETS, MONTH_COLUMNS
 from tidysales.functions.text import folder_date
 from tidysales.plans.refresh import refresh_curated
-from tidysales.sinks.storage import EmptyLandingError, land_partitions
+from tidysales.sinks.storage import EmptyLandingError, land_partitions, run_folder
 from tidysales.sources import workbooks as wb
 from tidysales.sources.snapshots import MissingSnapshotError
 
@@ -44,15 +44,17 @@ def ingest_workbooks(
     run_date: _dt.date,
     raw_root: str,
     quarantine_root: str,
-    stage_path: str,
+    stage_path: str | None = None,
 ) -> DataFrame:
     """Land one folder day of workbooks as raw rows partitioned by dataset and ingest_date.
 
     Only .xlsx files of that folder day are decoded.  Each dataset's rows replace that
     dataset's partition of the day; other days stay as stored.  Files that cannot be landed
     are written, with their reason, to the quarantine table of the day.  Returns the rows
-    stored for the day.  Landing nothing at all is refused.
+    stored for the day.  Landing nothing at all is refused.  Decoded workbooks are staged in
+    `stage_path`, by default a fresh folder of the shared root.
     """
+    stage_path = stage_path or f"{run_folder(spark, 'ingest-stage')}/decoded"
     day_files = files.where(folder_date(F.col("path")) == F.lit(run_date))
     decoded = stage_decoded(spark, wb.xlsx_files(day_files), stage_path)
     quarantine = wb.workbook_quarantine(day_files, decoded).withColumn("ingest_date", F.lit(run_date))
@@ -80,7 +82,7 @@ def fuel_sales_etl(
     curated tables together, with their dataset.
     """
     raw_root = f"{root}/raw"
-    ingest_workbooks(spark, files, run_date, raw_root, f"{root}/quarantine", f"{root}/stage/{run_date}")
+    ingest_workbooks(spark, files, run_date, raw_root, f"{root}/quarantine")
     raw = spark.read.parquet(raw_root)
     published, missing = [], []
     for dataset in DATASETS:
