@@ -19,8 +19,12 @@ TRIPLE = ("dataset", "source_file", "ingest_date")
 
 
 def distinct_log(runs: DataFrame) -> DataFrame:
-    """The run log with repeated lines counted once (lines equal in run_id are copies)."""
-    return runs.dropDuplicates(["run_id"])
+    """The run log with repeated lines counted once.
+
+    Lines equal in run_id are whole copies, so a distinct over all columns keeps one line per
+    run; unlike keeping the first line per run id, it plans as a hash aggregation.
+    """
+    return runs.distinct()
 
 
 def committed_runs(runs: DataFrame) -> DataFrame:
