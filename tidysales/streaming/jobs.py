@@ -1,11 +1,16 @@
 """Structured Streaming over raw rows as they land.
 
 Every job reads the landing folder as a file stream with a declared schema (no inference),
-keeps its progress and state in a checkpoint folder, and writes idempotently: file sinks
-commit through their own log, and batch writers overwrite the partition named after the
-batch id, so a replayed batch after a restart replaces its own output instead of adding
-to it.  Results do not depend on how the input is cut into batches: counts add up, and the
-latest value of a cell is chosen by an ordering of the rows, not by arrival.
+keeps its progress and state in a checkpoint folder, and writes idempotently: each
+micro-batch overwrites the output partition named after its batch id, so a batch replayed
+after a restart replaces its own output instead of adding to it.  Results do not depend on
+how the input is cut into batches: counts add up, and the latest value of a cell is chosen
+by an ordering of the rows, not by arrival.
+
+The `run_*` functions process everything present and stop (an available-now trigger), as a
+scheduled catch-up does; for continuous operation, compose the stream builders
+(`raw_stream`, `sales_unpivot_stream`, `landing_counts_stream`, `latest_volume_stream`)
+with a writer and trigger of your own.
 """
 
 from __future__ import annotations
