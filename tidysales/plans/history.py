@@ -33,9 +33,11 @@ def snapshot_backfill(
     """Write long rows of all landed days, partitioned by dataset and ingest_date, and read them back.
 
     Partitions are overwritten dynamically, so rerunning for one day (raw filtered to that
-    day) replaces only that day's partitions.
+    day) replaces only that day's partitions.  The wide rows are rebalanced on the partition
+    columns before the unpivot, so the shuffle moves one row per raw row rather than twelve.
     """
-    land_partitions(backfill_long(raw, created_at), root)
+    balanced = raw.hint("rebalance", "dataset", "ingest_date")
+    land_partitions(backfill_long(balanced, created_at), root, rebalance=False)
     return spark.read.parquet(root).select(
         "dataset", "ingest_date", "year_month", "uf", "product", "unit", "volume", "created_at"
     )

@@ -58,6 +58,7 @@ def land_partitions(
     root: str,
     partition_by: Sequence[str] = ("dataset", "ingest_date"),
     require: bool = True,
+    rebalance: bool = True,
 ) -> None:
     """Write rows under their partitions, replacing only the partitions that receive rows.
 
@@ -65,12 +66,13 @@ def land_partitions(
     would silently keep the old partition, so an empty landing is refused first.  The
     rebalance hint gathers each partition's rows in few tasks (few files per folder, instead
     of one file per task and folder) and lets adaptive execution split a hot day over
-    several tasks.
+    several tasks.  A caller that already rebalanced its rows on the partition columns
+    (before a row expansion, say) passes rebalance=False.
     """
     if require and not df.take(1):
         raise EmptyLandingError(f"refusing to land an empty dataset at {root}")
     (
-        df.hint("rebalance", *partition_by)
+        (df.hint("rebalance", *partition_by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -79,14 +79,17 @@ def run_sales_unpivot(spark, source: str, sink: str, checkpoint: str, pattern="*
     Each micro-batch is written as a batch job, under dataset=/ingest_date=/batch_id=
     folders with dynamic overwrite: a batch replayed after a restart replaces exactly its
     own files, and the batch write gets adaptive execution (the rebalance hint gathers a
-    folder's rows in few tasks and splits a hot day), which a file sink does not.
+    folder's rows in few tasks and splits a hot day), which a file sink does not.  The wide
+    rows are rebalanced before the unpivot, so the shuffle moves one row per raw row.
     """
-    long = sales_unpivot_stream(raw_stream(spark, source, pattern, files_per_batch))
+    raw = raw_stream(spark, source, pattern, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        land_partitions(batch.withColumn("batch_id", F.lit(batch_id)), sink, UNPIVOT_PARTITIONS, require=False)
+        balanced = batch.hint("rebalance", "dataset", "ingest_date")
+        long = sales_unpivot_stream(balanced).withColumn("batch_id", F.lit(batch_id))
+        land_partitions(long, sink, UNPIVOT_PARTITIONS, require=False, rebalance=False)
 
-    _run(long.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    _run(raw.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return read_unpivot_sink(spark, sink)
 
 
