@@ -162,19 +162,27 @@ def cells(stream: DataFrame) -> DataFrame:
     )
 
 
+ROW_KEY = CELL_KEY[:-1]
+
+
 def latest_volume_stream(stream: DataFrame) -> DataFrame:
-    """Per cell key, the value of the row with the latest landed_at.
+    """Per sheet row identity, the latest landed value of each of its twelve month cells.
 
-    Ties go to the larger run_id, then the larger volume (NULL lowest): the maximum of the
-    struct (landed_at, run_id, volume) orders rows exactly so, whatever order they arrive
-    in, so a late row never replaces a newer one.
+    For every month the maximum of the struct (landed_at, run_id, volume, ingest_date) picks
+    the row with the latest landed_at, ties going to the larger run_id and then the larger
+    volume (NULL lowest), whatever order rows arrive in, so a late row never replaces a newer
+    one.  Keeping the twelve maxima in one state entry per row identity (instead of one per
+    cell) shuffles and stores one row per raw row; `read_latest_volume` unpivots them.
     """
-    pick = F.max(F.struct("landed_at", "run_id", "volume", "ingest_date")).alias("v")
-    return cells(stream).groupBy(*CELL_KEY).agg(pick)
+    picks = [
+        F.max(F.struct("landed_at", "run_id", F.col(m).alias("volume"), "ingest_date")).alias(f"m{i}")
+        for i, m in enumerate(MONTH_COLUMNS, start=1)
+    ]
+    return stream.groupBy(*ROW_KEY).agg(*picks)
 
 
 def run_latest_volume(spark, source: str, table: str, checkpoint: str, pattern="*.parquet", files_per_batch=None):
-    """Upsert the cell table: each batch writes the rows of the keys whose value changed."""
+    """Upsert the cell table: each batch writes the rows of the identities whose values changed."""
     latest = latest_volume_stream(raw_stream(spark, source, pattern, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -187,11 +195,20 @@ def run_latest_volume(spark, source: str, table: str, checkpoint: str, pattern="
 
 
 def read_latest_volume(spark: SparkSession, table: str) -> DataFrame:
-    """The cell table as of its last batch: per key, the row of the highest batch id."""
+    """The cell table as of its last batch: per identity the row of the highest batch id, one row per month."""
+    months = [f"m{i}" for i in range(1, 13)]
     rows = spark.read.parquet(table)
-    latest = rows.groupBy(*CELL_KEY).agg(F.max_by("v", "batch_id").alias("v"))
-    return latest.select(
-        *CELL_KEY[:-1], "month", "v.volume", "v.landed_at", "v.ingest_date", "v.run_id",
+    latest = rows.groupBy(*ROW_KEY).agg(F.max_by(F.struct(*months), "batch_id").alias("v")).select(
+        *ROW_KEY, *[F.col(f"v.{m}").alias(m) for m in months]
+    )
+    cells_long = latest.unpivot(list(ROW_KEY), months, "m", "c")
+    return cells_long.select(
+        *ROW_KEY,
+        F.substring("m", 2, 2).cast("int").alias("month"),
+        F.col("c.volume").alias("volume"),
+        F.col("c.landed_at").alias("landed_at"),
+        F.col("c.ingest_date").alias("ingest_date"),
+        F.col("c.run_id").alias("run_id"),
     )
 
 
