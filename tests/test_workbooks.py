@@ -47,9 +47,9 @@ def landed(df, dataset):
     return sorted((tuple(r) for r in df.where(F.col("dataset") == dataset).select(*cols).collect()), key=repr)
 
 
-@pytest.mark.parametrize("shared", [False, True])
-def test_sheet_rows_round_trip(spark, shared):
-    files = files_df(spark, [("file:/in/2022/10/15/a.xlsx", sheet_form(OIL, DIESEL, shared_strings=shared))])
+@pytest.mark.parametrize("shared, refs", [(False, True), (True, True), (False, False)])
+def test_sheet_rows_round_trip(spark, shared, refs):
+    files = files_df(spark, [("file:/in/2022/10/15/a.xlsx", sheet_form(OIL, DIESEL, shared_strings=shared, refs=refs))])
     rows = wb.dataset_rows(wb.decode_workbooks(files))
     assert landed(rows, "sales_of_oil_derivative_fuels") == expected(OIL)
     assert landed(rows, "sales_of_diesel") == expected(DIESEL)

@@ -31,28 +31,36 @@ def _col(i: int) -> str:
     return out
 
 
-def _sheet_xml(rows, shared: list[str] | None) -> str:
+def _sheet_xml(rows, shared: list[str] | None, refs: bool = True) -> str:
+    """Sheet XML; without refs, rows and cells carry no r attribute and blanks are empty cells."""
     parts = [f'<worksheet xmlns="{MAIN}"><sheetData>']
     for r, row in enumerate(rows, start=1):
-        parts.append(f'<row r="{r}">')
+        parts.append(f'<row r="{r}">' if refs else "<row>")
         for c, value in enumerate(row):
             if value is None:
+                if not refs:
+                    parts.append("<c/>")
                 continue
             ref = f"{_col(c)}{r}"
             if isinstance(value, str):
                 if shared is not None:
                     if value not in shared:
                         shared.append(value)
-                    parts.append(f'<c r="{ref}" t="s"><v>{shared.index(value)}</v></c>')
+                    parts.append(f'<c{_r(ref, refs)} t="s"><v>{shared.index(value)}</v></c>')
                 else:
-                    parts.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>')
+                    parts.append(f'<c{_r(ref, refs)} t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t>'
+                                 f'<rPh><t>ignored</t></rPh></is></c>')
             else:
-                parts.append(f'<c r="{ref}"><v>{value!r}</v></c>')
+                parts.append(f'<c{_r(ref, refs)}><v>{value!r}</v></c>')
         parts.append("</row>")
     parts.append("</sheetData></worksheet>")
     return "".join(parts)
 
 
+def _r(ref: str, refs: bool) -> str:
+    return f' r="{ref}"' if refs else ""
+
+
 def _cache_xml(header, records) -> tuple[str, str]:
     """Definition (text fields as shared items) and records (indexes, numbers, missing)."""
     items = []
@@ -91,7 +99,7 @@ def _cache_xml(header, records) -> tuple[str, str]:
 
 
 def workbook(sheets: list[tuple[str, list[list]]], caches: dict[int, tuple[list[str], list[list]]] | None = None,
-             shared_strings: bool = False) -> bytes:
+             shared_strings: bool = False, refs: bool = True) -> bytes:
     """An .xlsx package with the sheets in order and pivot caches by id."""
     caches = caches or {}
     shared: list[str] | None = [] if shared_strings else None
@@ -99,7 +107,7 @@ def workbook(sheets: list[tuple[str, list[list]]], caches: dict[int, tuple[list[
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         rels, sheet_el, cache_el = [], [], []
         for n, (name, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{n}.xml", _sheet_xml(rows, shared))
+            z.writestr(f"xl/worksheets/sheet{n}.xml", _sheet_xml(rows, shared, refs))
             rels.append(f'<Relationship Id="rId{n}" Type="{WS}" Target="worksheets/sheet{n}.xml"/>')
             sheet_el.append(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>')
         next_id = len(sheets) + 1
@@ -129,11 +137,12 @@ def workbook(sheets: list[tuple[str, list[list]]], caches: dict[int, tuple[list[
     return buf.getvalue()
 
 
-def sheet_form(oil_rows, diesel_rows, shared_strings=False) -> bytes:
+def sheet_form(oil_rows, diesel_rows, shared_strings=False, refs=True) -> bytes:
     """Cover sheet, then the oil-derivative and diesel sheets with the accented header."""
     return workbook(
         [("Capa", [["Vendas de combustíveis"]]), ("Derivados", [HEADER, *oil_rows]), ("Diesel", [HEADER, *diesel_rows])],
         shared_strings=shared_strings,
+        refs=refs,
     )
 
 

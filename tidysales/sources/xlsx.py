@@ -20,7 +20,6 @@ import xml.etree.ElementTree as ET
 import zipfile
 from io import BytesIO
 
-_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CELL_REF = re.compile(r"([A-Z]+)(\d*)")
 
 
@@ -58,8 +57,29 @@ def _rels(z: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _text_of(el) -> str:
-    """Concatenated text of an inline or shared string item (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in el.iter() if _local(t.tag) == "t")
+    """Text of an inline or shared string item: plain or rich-text runs, phonetic runs left out."""
+    parts = []
+
+    def walk(node):
+        for child in node:
+            tag = _local(child.tag)
+            if tag == "rPh":
+                continue
+            if tag == "t":
+                parts.append(child.text or "")
+            else:
+                walk(child)
+
+    walk(el)
+    return "".join(parts)
+
+
+def _rel_id(el) -> str | None:
+    """The relationship id attribute of an element, in the transitional or strict namespace."""
+    for key, value in el.attrib.items():
+        if key.endswith("}id"):
+            return value
+    return None
 
 
 class Workbook:
@@ -80,9 +100,9 @@ class Workbook:
         for el in root.iter():
             tag = _local(el.tag)
             if tag == "sheet":
-                self.sheets.append((el.get("name"), rels.get(el.get(f"{{{_REL_NS}}}id"), "")))
+                self.sheets.append((el.get("name"), rels.get(_rel_id(el), "")))
             elif tag == "pivotCache":
-                self.caches.append((int(el.get("cacheId")), rels.get(el.get(f"{{{_REL_NS}}}id"), "")))
+                self.caches.append((int(el.get("cacheId")), rels.get(_rel_id(el), "")))
         self.shared = self._shared_strings(names, rels)
 
     def _shared_strings(self, names, rels) -> list[str]:
@@ -92,19 +112,25 @@ class Workbook:
         return [_text_of(si) for si in ET.fromstring(self.zip.read(part)) if _local(si.tag) == "si"]
 
     def sheet_rows(self, part: str):
-        """(row number, {column index: text or number}) for each row element, in order."""
+        """(row number, {column index: text or number}) for each row element, in order.
+
+        Rows and cells may omit their reference; they then follow the previous one.
+        """
+        row_number = 0
         with self.zip.open(part) as fh:
             for _, el in ET.iterparse(fh, events=("end",)):
                 if _local(el.tag) != "row":
                     continue
-                cells = {}
+                row_number = int(el.get("r")) if el.get("r") else row_number + 1
+                cells, column = {}, -1
                 for c in el:
                     if _local(c.tag) != "c":
                         continue
+                    column = _column_index(c.get("r")) if c.get("r") else column + 1
                     value = self._cell_value(c)
                     if value is not None:
-                        cells[_column_index(c.get("r", "A"))] = value
-                yield int(el.get("r", "0")), cells
+                        cells[column] = value
+                yield row_number, cells
                 el.clear()
 
     def _cell_value(self, c):
@@ -134,7 +160,7 @@ class Workbook:
                 fields.append(el.get("name"))
                 shared = next((x for x in el if _local(x.tag) == "sharedItems"), None)
                 items.append([] if shared is None else [_item_value(x) for x in shared])
-        records_part = _rels(self.zip, part).get(root.get(f"{{{_REL_NS}}}id"), "")
+        records_part = _rels(self.zip, part).get(_rel_id(root), "")
 
         def records():
             if not records_part:
