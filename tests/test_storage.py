@@ -154,3 +154,21 @@ def test_current_rows_prune_days_of_a_landed_store(spark, raw, scratch):
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression(ingest_date" in plan
     assert current.count() == current_raw_rows(raw, runs).count()
+
+
+def test_keep_committed_rows_cleans_one_day(spark, raw, scratch):
+    from tidysales.operators.lineage import committed_raw_rows
+    from tidysales.plans.history import keep_committed_rows
+    from tidysales.sources.snapshots import day_rows
+
+    runs = read_table(spark, tables("sf0.001"), "extract_runs")
+    store = f"{scratch}/raw"
+    storage.land_partitions(raw, store)
+    day = raw.agg(F.max("ingest_date")).first()[0]
+    after = keep_committed_rows(spark, store, runs, day)
+    kept = committed_raw_rows(day_rows(raw, None, day), runs)
+    datasets_kept = {r[0] for r in kept.select("dataset").distinct().collect()}
+    other_days = raw.where(F.col("ingest_date") != day)
+    untouched = raw.where((F.col("ingest_date") == day) & ~F.col("dataset").isin(*datasets_kept))
+    want = sorted(map(tuple, other_days.unionByName(untouched).unionByName(kept).collect()), key=repr)
+    assert sorted(map(tuple, after.select(*raw.columns).collect()), key=repr) == want

@@ -12,7 +12,8 @@ from tidysales.operators.aggregates import NATURAL_KEY
 from tidysales.operators.joins import join_checked
 from tidysales.operators.reshape import raw_to_long
 from tidysales.operators.quality import quarantine_split
-from tidysales.sinks.storage import land_partitions, overwrite_table, run_folder
+from tidysales.operators import lineage
+from tidysales.sinks.storage import land_partitions, overwrite_table, read_partitioned, reland_day, run_folder
 from tidysales.sources.snapshots import day_rows, require_rows
 
 LONG_WITH_DATASET = ("dataset", "year_month", "uf", "product", "unit", "volume", "created_at")
@@ -102,3 +103,19 @@ def quarantine_and_publish(
     overwrite_table(bad, quarantine_path)
     overwrite_table(raw_to_long(fit, keep=("dataset",), created_at=created_at).select(*LONG_WITH_DATASET), curated_path)
     return spark.read.parquet(quarantine_path)
+
+
+def keep_committed_rows(spark: SparkSession, store_root: str, runs: DataFrame, run_date: _dt.date) -> DataFrame:
+    """Re-land one stored day with only the rows of its committed runs.
+
+    After a restart re-extracts the listed workbooks, this drops the day's rows of failed,
+    stopped and earlier attempts.  The day's committed rows are staged in a fresh folder of
+    the shared root first, because the same partitions are read and then replaced; each
+    dataset with committed rows replaces its partition of the day, and the other days stay
+    as stored.  Returns the whole store read back.
+    """
+    stored = read_partitioned(spark, store_root)
+    keep = lineage.committed_raw_rows(day_rows(stored, None, run_date), runs)
+    staged = f"{run_folder(spark, 'committed-stage')}/rows"
+    keep.write.mode("overwrite").parquet(staged)
+    return reland_day(spark, store_root, spark.read.parquet(staged).select(*stored.columns))
