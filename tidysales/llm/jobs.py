@@ -6,12 +6,67 @@ runs its operator over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidysales.llm import neighbours
+from tidysales.llm.credentials import report_secrets
+from tidysales.llm.decontamination import find_benchmark_passages
+from tidysales.llm.languages import identify_languages, learn_dictionaries
 from tidysales.llm.ngram_join import group_near_duplicates
+from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
+from tidysales.llm.warc import read_archives, write_archives
+from tidysales.sinks.storage import run_folder
 from tidysales.sources.tables import read_table
 
 
+#: Documents whose crc32(id) leaves this remainder by 4 are held out of all training.
+HELD_OUT = 2
+
+
+def _held_out() -> Column:
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == HELD_OUT
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its toxicity score, learned from the labels that are not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = learn_toxicity(documents, read_table(spark, tables_dir, "labels").where(~_held_out()))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its predicted language, learned from the documents that are not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = identify_languages(documents, learn_dictionaries(documents.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "reliable")
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its words that stand in benchmark passages, and whether they are too many."""
+    found = find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    listed = F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed.alias("items_sha256"), "contaminated")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one (those whose id 20 divides)."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the credentials found in it."""
+    return report_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages into WARC archives, repeated payloads as revisits, and list what they hold."""
+    folder = run_folder(spark, "warc")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder)
+
+
 def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates (5 words, 80 %)."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"))
