@@ -1 +1,69 @@
-"""Preparation of a training corpus: what to drop, what to redact, and the tokens of the rest."""
+"""Preparation of a training corpus: what to drop, what to redact, and the tokens of the rest.
+
+Each stage takes (spark, documents, tables_dir) and returns the documents that it keeps, with all
+their columns; the last one returns their tokens.  `run` stores every stage's result and reads it
+back for the next.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidysales.llm.credentials import redact_secrets
+from tidysales.llm.decontamination import find_benchmark_passages
+from tidysales.llm.ngram_join import group_near_duplicates
+from tidysales.llm.pieces import default_model, load_vocabulary, sample_segmentations
+from tidysales.llm.stored import stored
+from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
+from tidysales.sources.tables import read_table
+
+
+def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ids are in `kept`, a column of unique ids."""
+    return docs.join(stored(kept.select("doc_id"), "kept"), "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the network, trained on the labelled ones, scores as toxic."""
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return _keep(docs, score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    return _keep(docs, group_near_duplicates(docs).where("doc_id = component_id"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which a twentieth or more stands in benchmark items."""
+    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return _keep(docs, found.where("not contaminated"))
+
+
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace secrets by a placeholder; n_chars follows the new text."""
+    clean = redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document that is left."""
+    return sample_segmentations(docs, load_vocabulary(default_model())[0])
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_contaminated),
+    ("secrets", redact),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder of tables."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -14,6 +14,8 @@ from tidysales.llm.credentials import report_secrets
 from tidysales.llm.decontamination import find_benchmark_passages
 from tidysales.llm.languages import identify_languages, learn_dictionaries
 from tidysales.llm.ngram_join import group_near_duplicates
+from tidysales.llm.pieces import default_model, load_vocabulary, sample_segmentations
+from tidysales.llm.resampling import resample
 from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from tidysales.llm.warc import read_archives, write_archives
 from tidysales.sinks.storage import run_folder
@@ -70,3 +72,19 @@ def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates (5 words, 80 %)."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def sentencepiece_sampling(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every whole document, with their inclusion scores."""
+    vocabulary, _ = load_vocabulary(model_file or default_model())
+    return sample_segmentations(read_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its likeness to the texts labelled as good, and whether it was drawn.
+
+    Half of the corpus is drawn; the model of good texts is learned from all documents labelled so.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    return resample(documents, documents.join(good, "doc_id", "left_semi"), share=0.5)
