@@ -19,8 +19,8 @@ SCOPE = 400
 #: kind: (pattern, group that is measured, least characters).
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: Weak kinds, and the strong kinds of which one must stand near.
 WEAK = {
@@ -42,9 +42,11 @@ def _matches(text: Column, kind: str) -> Column:
     pattern, group, _ = (STRONG | WEAK)[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    gaps = F.split(text, pattern, -1)
-    one = F.transform(found, lambda m, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("nth"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("length"), F.length(F.get(measured, i)).alias("measured")))
+    lengths = F.zip_with(found, measured, lambda m, v: F.struct(F.length(m).alias("length"), F.length(v).alias("measured")))
+    # one gap more than matches: the text after the last one
+    pairs = F.zip_with(lengths, F.split(text, pattern, -1), lambda m, gap: F.struct(
+        F.lit(kind).alias("kind"), F.length(gap).alias("gap"), m["length"].alias("length"), m["measured"].alias("measured")))
+    one = F.filter(pairs, lambda m: m["length"].isNotNull())
     return F.when(text.rlike(_HINTS[kind]), one)
 
 
@@ -52,9 +54,8 @@ def _spans(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, kind, begin, end) of every match that is long enough, weak ones included."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = documents.select(F.col(id_col).alias("id"), text.alias("text"))
-    lists = [F.coalesce(_matches(F.col("text"), k), F.array().cast("array<struct<kind:string,nth:int,gap:int,length:int,measured:int>>")) for k in _KINDS]
+    lists = [F.coalesce(_matches(F.col("text"), k), F.array().cast("array<struct<kind:string,gap:int,length:int,measured:int>>")) for k in _KINDS]
     found = texts.select("id", F.concat(*lists).alias("found")).where("size(found) > 0")
-    # running sums inside each text's own list: rows of one text never leave their task
     least = F.create_map(*[F.lit(x) for k, (_, _, n) in (STRONG | WEAK).items() for x in (k, n)])
     start = F.struct(F.lit("").alias("kind"), F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,begin:int,end:int>>").alias("spans"))
 
