@@ -199,7 +199,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
     groups = [np.flatnonzero((np.diff(bounds) > 0) & ~held & (label == y)) for y in (0, 1)]
     if not len(groups[0]) or not len(groups[1]):
-        return model | {"scale": np.array([0, 6 if len(groups[1]) else -6], float)}
+        return model | {"places": _known_words(np.empty(0, np.uint64)), "scale": np.array([0, 6 if len(groups[1]) else -6], float)}
     base = np.cumsum([0, *(len(p.hash) for p in parts)])
     hashes = np.concatenate([p.hash for p in parts])
     places = _known_words(hashes)
