@@ -98,3 +98,21 @@ def test_clusters_assign_every_profile_once(spark):
         assert sum(r.profile) == pytest.approx(1.0)
         assert r.profile[r.peak_month - 1] == max(r.profile)
         assert 0 <= r.cluster < 4
+
+
+def test_clusters_find_known_shapes(spark):
+    """Made-up states that sell either in January or in July; sizes differ, shapes do not."""
+    import datetime as dt
+
+    from tidysales.operators.series import seasonal_profile_clusters
+
+    rows = [
+        ("d", dt.date(2020, m, 1), f"{peak}-{size}", "GLP", "m3", float(size * (10 if m == peak else 1)), dt.datetime(2022, 1, 1))
+        for peak in (1, 7) for size in (1, 5, 40) for m in range(1, 13)
+    ]
+    schema = "dataset string, year_month date, uf string, product string, unit string, volume double, created_at timestamp"
+    found = {r.uf: r.cluster for r in seasonal_profile_clusters(spark.createDataFrame(rows, schema), k=2).collect()}
+    assert len({found["1-1"], found["1-5"], found["1-40"]}) == len({found["7-1"], found["7-5"], found["7-40"]}) == 1
+    assert found["1-1"] != found["7-1"]
+    one = seasonal_profile_clusters(spark.createDataFrame(rows[:12], schema), k=4).collect()
+    assert [r.cluster for r in one] == [0]

@@ -72,3 +72,13 @@ def test_file_names(spark):
     assert [r.n for r in out] == ["a b.XLSX", "y.xls?raw=1", "plain", "noext"]
     assert [r.e for r in out] == ["xlsx", "xls?raw=1", None, None]
     assert [r.d for r in out] == [dt.date(2022, 10, 15), None, None, None]
+
+
+def test_both_foldings_cover_all_of_unicode(spark):
+    from tidysales.functions.text import strip_accents, unaccent_name
+
+    words = ["\u212b", "São Paulo", "a\u0301", "\uac01", "\uf900", "\U0001d15e", "\u0958", "\u09cb", "Ệ", "plain"]
+    rows = spark.createDataFrame([(w,) for w in words], "word string")
+    folded = [r[0] for r in rows.select(strip_accents(F.col("word"))).collect()]
+    assert folded == [unaccent_name(w) for w in words]
+    assert folded[:3] == ["A", "Sao Paulo", "a"]

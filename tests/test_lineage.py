@@ -89,3 +89,27 @@ def test_reconciliation_and_late_runs(spark):
     assert len(rec) == 8
     late = {r.run_id: r.days_late for r in lineage.late_landings(raw).collect()}
     assert late == {}
+
+
+def test_revisions_heed_total_and_conflicting_landings(spark):
+    """Day 2 holds one identity twice with other totals, day 3 only conflicts, day 4 follows day 3."""
+    from tidysales.config import MONTH_COLUMNS
+    from tidysales.operators.lineage import snapshot_revisions
+
+    def row(day, run, state, january, total):
+        return ("d", dt.date(2022, 3, day), run, "a.xlsx", "GLP", 2020, "SUL", state, january, *[None] * 11, total)
+
+    schema = "dataset string, ingest_date date, run_id long, source_file string, COMBUSTIVEL string, ANO long, REGIAO string, ESTADO string, "
+    raw = spark.createDataFrame([
+        row(1, 1, "PARANÁ", 1.0, 1.0), row(1, 1, "ACRE", 5.0, 5.0),
+        row(2, 2, "PARANÁ", 2.0, 2.0), row(2, 2, "PARANÁ", 2.0, 9.0), row(2, 2, "ACRE", 6.0, 6.0), row(2, 2, "ACRE", 6.0, 6.0),
+        row(3, 3, "ACRE", 7.0, 7.0), row(3, 3, "ACRE", 8.0, 7.0),
+        row(4, 4, "ACRE", 9.0, 9.0),
+    ], schema + ", ".join(f"{m} double" for m in (*MONTH_COLUMNS, "TOTAL")))
+    at = dt.datetime(2022, 3, 1)
+    runs = spark.createDataFrame(
+        [(i, dt.date(2022, 3, i), "d", "a.xlsx", 1, "success", None, 1, at, at) for i in (1, 2, 3, 4)],
+        "run_id long, run_date date, dataset string, source_file string, attempt int, status string, error string, rows_landed long, "
+        "started_at timestamp, finished_at timestamp")
+    found = [(r.ingest_date.day, r.ESTADO, r.old_volume, r.new_volume) for r in snapshot_revisions(raw, runs).collect()]
+    assert found == [(2, "ACRE", 5.0, 6.0)]

@@ -172,3 +172,12 @@ def test_keep_committed_rows_cleans_one_day(spark, raw, scratch):
     untouched = raw.where((F.col("ingest_date") == day) & ~F.col("dataset").isin(*datasets_kept))
     want = sorted(map(tuple, other_days.unionByName(untouched).unionByName(kept).collect()), key=repr)
     assert sorted(map(tuple, after.select(*raw.columns).collect()), key=repr) == want
+
+
+def test_locations_are_compared_whole():
+    from tidysales.sinks.storage import _same_location
+
+    assert _same_location("file:/prod/fuel", "/prod/fuel/")
+    assert _same_location("file:/prod/fuel", "file:///prod/fuel")
+    assert not _same_location("file:/data/prod/fuel", "/prod/fuel")
+    assert not _same_location("s3://a/fuel", "s3://b/fuel")

@@ -1,6 +1,7 @@
 """Workbook decoding checked by exact round trip: rows written into generated workbooks come back."""
 
 import datetime as dt
+import pathlib
 import unicodedata
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.workbook_factory import HEADER, cache_form, sheet_form, workbook
 from tidysales.operators.columns import ColumnCollisionError, unaccent_columns
 from tidysales.operators.landing import workbook_listing, workbook_latest_versions
-from tidysales.plans.ingest import ingest_workbooks
+from tidysales.plans import ingest
+from tidysales.plans.ingest import fuel_sales_etl, ingest_workbooks
 from tidysales.sinks.storage import EmptyLandingError
 from tidysales.sources import workbooks as wb
 from tidysales.sources.tables import FILES_SCHEMA
@@ -143,3 +145,34 @@ def test_decoded_schema_matches_reader_fields():
     from tidysales.sources import xlsx
 
     assert tuple(f.name for f in wb.DECODED_SCHEMA.fields) == xlsx.FIELDS
+
+
+def test_rerun_publishes_only_what_it_landed(spark, scratch):
+    day, place = dt.date(2022, 10, 15), "file:/landing/incoming/2022/10/15"
+    broken = (f"{place}/b.xlsx", b"PK not a workbook")  # made up: a truncated file
+    files = files_df(spark, [(f"{place}/a.xlsx", sheet_form(OIL, DIESEL)), broken])
+    first = fuel_sales_etl(spark, files, day, scratch, dt.datetime(2022, 10, 15, 6), table_prefix="rerun_")
+    volumes = {(r.dataset, r.uf, r.year_month): r.volume for r in first.where("volume > 0").collect()}
+    assert volumes["sales_of_diesel", "BAHIA", dt.date(2019, 12, 1)] == 12.0
+    assert volumes["sales_of_oil_derivative_fuels", "SÃO PAULO", dt.date(2020, 2, 1)] == 20.25
+    assert first.count() == 12 * (len(OIL) + len(DIESEL))
+    assert [r.path for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [broken[0]]
+    again = files_df(spark, [(f"{place}/a.xlsx", sheet_form(OIL[:2], [])), (f"{place}/b.xlsx", sheet_form(OIL[:1], []))])
+    with pytest.raises(EmptyLandingError, match="sales_of_diesel"):
+        fuel_sales_etl(spark, again, day, scratch, dt.datetime(2022, 10, 15, 9), table_prefix="rerun_")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
+    assert {r.created_at.hour for r in spark.table("rerun_sales_of_diesel").collect()} == {6}
+    oil = spark.table("rerun_sales_of_oil_derivative_fuels").collect()
+    assert len(oil) == 12 * 3 and {r.created_at.hour for r in oil} == {9}
+    spark.sql("DROP TABLE rerun_sales_of_diesel")
+    spark.sql("DROP TABLE rerun_sales_of_oil_derivative_fuels")
+
+
+def test_newest_landable_day_decodes_no_older_day(spark, scratch):
+    files = files_df(spark, [
+        ("file:/landing/incoming/2022/10/14/a.xlsx", sheet_form(OIL, DIESEL)),
+        ("file:/landing/incoming/2022/10/15/a.xlsx", sheet_form(OIL, DIESEL)),
+        ("file:/landing/incoming/2022/10/16/a.xlsx", sheet_form(OIL, [])),
+    ])
+    assert ingest.latest_landable_day(spark, files, f"{scratch}/days") == dt.date(2022, 10, 15)
+    assert sorted(p.name for p in pathlib.Path(scratch, "days").iterdir()) == ["2022-10-15", "2022-10-16"]

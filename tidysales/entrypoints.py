@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysales.config import DIESEL_DATASET, LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
+from tidysales.config import LANDING_COLUMNS, LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
 from tidysales.functions import dates
 from tidysales.functions.dates import month_lookup
 from tidysales.operators import aggregates, columns, landing, lineage, quality, reshape, series
@@ -453,12 +453,12 @@ def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- building blocks on the latest snapshot
+# ---------------------------------------------------------------- building blocks over all landed rows
 
 
-def _latest_oil_sheet(spark, tables_dir):
-    raw = _raw(spark, tables_dir)
-    return snapshots.scan_daily_snapshot(raw, OIL_DATASET, latest_ingest_date(raw, OIL_DATASET))
+def _sheets(spark, tables_dir):
+    """All landed rows as the sheets held them, without the columns that a landing adds."""
+    return _raw(spark, tables_dir).drop(*LANDING_COLUMNS)
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,37 +480,35 @@ def scan_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest oil-derivative snapshot without its annual TOTAL column."""
-    return columns.drop_total(_latest_oil_sheet(spark, tables_dir))
+    """All landed rows without its annual TOTAL column."""
+    return columns.drop_total(_sheets(spark, tables_dir))
 
 
 def lowercase_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest oil-derivative snapshot, TOTAL dropped, with lower-case column names."""
-    return columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+    """All landed rows, TOTAL dropped, with lower-case column names."""
+    return columns.lowercase_columns(columns.drop_total(_sheets(spark, tables_dir)))
 
 
 def alias_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lower-cased snapshot with estado copied to uf and combustivel to product."""
-    sheet = columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+    """All landed rows, lower-cased, with estado copied to uf and combustivel to product."""
+    sheet = columns.lowercase_columns(columns.drop_total(_sheets(spark, tables_dir)))
     return sheet.select("*", *columns.alias_columns({"estado": "uf", "combustivel": "product"}))
 
 
 def constant_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lower-cased snapshot with the constant unit column."""
-    sheet = columns.lowercase_columns(columns.drop_total(_latest_oil_sheet(spark, tables_dir)))
+    """All landed rows, lower-cased, with the constant unit column."""
+    sheet = columns.lowercase_columns(columns.drop_total(_sheets(spark, tables_dir)))
     return sheet.select("*", columns.constant_unit())
 
 
 def project_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest oil-derivative snapshot as the six output columns of the long table."""
-    return reshape.sheet_to_long(_latest_oil_sheet(spark, tables_dir))
+    """All landed rows as the six output columns of the long table."""
+    return reshape.sheet_to_long(_sheets(spark, tables_dir))
 
 
 def load_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest diesel snapshot as long rows, all stamped with one load instant."""
-    raw = _raw(spark, tables_dir)
-    sheet = snapshots.scan_daily_snapshot(raw, DIESEL_DATASET, latest_ingest_date(raw, DIESEL_DATASET))
-    return reshape.sheet_to_long(sheet)
+    """All landed rows as long rows, stamped with one load instant."""
+    return reshape.sheet_to_long(_sheets(spark, tables_dir))
 
 
 def month_number(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,16 +21,17 @@ from pyspark.sql.functions import pandas_udf
 
 
 def _strip_marks(text: str) -> str:
-    return "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))
+    bare = "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.category(ch).startswith("M"))
+    return unicodedata.normalize("NFC", bare)  # Korean syllables are put together again
 
 
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus marks, and that letter."""
     source, target = [], []
-    for code in range(0x00C0, 0x2000):  # Latin, Greek, Cyrillic and Latin Extended Additional
-        ch = chr(code)
-        if unicodedata.decomposition(ch).startswith("<"):
-            continue  # compatibility decompositions are not canonical
+    for ch in map(chr, range(0x00C0, sys.maxunicode + 1)):
+        parts = unicodedata.decomposition(ch)
+        if not parts or parts.startswith("<"):
+            continue  # none, or a compatibility decomposition, which is not canonical
         base = _strip_marks(ch)
         if base != ch and len(base) == 1:
             source.append(ch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidysales.config import MONTH_COLUMNS, STATUS_FAILED, STATUS_RUNNING, STATUS_SUCCESS
+from tidysales.config import MONTH_COLUMNS, STATUS_FAILED, STATUS_RUNNING, STATUS_SUCCESS, TOTAL_COLUMN
 from tidysales.functions.dates import utc_date
 from tidysales.operators.joins import join_checked
 
@@ -168,17 +168,17 @@ def snapshot_revisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Month cells a workbook revised between consecutive committed landings of a dataset.
 
     A landing is the committed run chosen per (dataset, source_file, day), its exact repeats
-    counted once; an identity with two different rows in one landing is skipped.  A window
+    counted once; an identity with two different rows (TOTAL included) in one landing is skipped.  A window
     over (dataset, source_file, identity) ordered by day gives each row its previous
     occurrence (NULL identity parts group together); it is compared only when that
     occurrence is on the workbook's previous landing day, taken from the small table of
     landing days.  The twelve month pairs are then unpivoted and compared.
     """
-    landed = committed_raw_rows(raw, runs).select(*TRIPLE, *IDENTITY, *MONTH_COLUMNS).distinct()
+    landed = committed_raw_rows(raw, runs).select(*TRIPLE, *IDENTITY, *MONTH_COLUMNS, TOTAL_COLUMN).distinct()
     single = landed.groupBy(*TRIPLE, *IDENTITY).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.struct(*MONTH_COLUMNS)).alias("new")
     ).where(F.col("n") == 1)
-    days = single.select(*TRIPLE).distinct()
+    days = landed.select(*TRIPLE).distinct()
     prev_day = F.lag("ingest_date").over(Window.partitionBy("dataset", "source_file").orderBy("ingest_date"))
     pairs = days.withColumn("prev_ingest_date", prev_day).where(F.col("prev_ingest_date").isNotNull())
     history = Window.partitionBy("dataset", "source_file", *IDENTITY).orderBy("ingest_date")

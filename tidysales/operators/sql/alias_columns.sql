@@ -1,2 +1,2 @@
--- The lower-cased snapshot with uf and product copies.
-SELECT COMBUSTIVEL AS combustivel, ANO AS ano, REGIAO AS regiao, ESTADO AS estado, "Jan" AS jan, "Fev" AS fev, "Mar" AS mar, "Abr" AS abr, "Mai" AS mai, "Jun" AS jun, "Jul" AS jul, "Ago" AS ago, "Set" AS "set", "Out" AS "out", "Nov" AS nov, "Dez" AS dez, ESTADO AS uf, COMBUSTIVEL AS product FROM (SELECT * FROM raw_sales_wide WHERE dataset = 'sales_of_oil_derivative_fuels' AND ingest_date = (SELECT max(ingest_date) FROM raw_sales_wide WHERE dataset = 'sales_of_oil_derivative_fuels'))
+-- All landed rows, lower-cased, with uf and product copies.
+SELECT COMBUSTIVEL AS combustivel, ANO AS ano, REGIAO AS regiao, ESTADO AS estado, "Jan" AS jan, "Fev" AS fev, "Mar" AS mar, "Abr" AS abr, "Mai" AS mai, "Jun" AS jun, "Jul" AS jul, "Ago" AS ago, "Set" AS "set", "Out" AS "out", "Nov" AS nov, "Dez" AS dez, ESTADO AS uf, COMBUSTIVEL AS product FROM raw_sales_wide

@@ -1,2 +1,2 @@
--- The latest oil-derivative snapshot's sheet columns without TOTAL.
-SELECT COMBUSTIVEL, ANO, REGIAO, ESTADO, "Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez" FROM (SELECT * FROM raw_sales_wide WHERE dataset = 'sales_of_oil_derivative_fuels' AND ingest_date = (SELECT max(ingest_date) FROM raw_sales_wide WHERE dataset = 'sales_of_oil_derivative_fuels'))
+-- All landed rows: the sheet columns without TOTAL.
+SELECT COMBUSTIVEL, ANO, REGIAO, ESTADO, "Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez" FROM raw_sales_wide

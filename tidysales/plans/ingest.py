@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidysales.config import DATASETS, MONTH_COLUMNS
 from tidysales.functions.text import folder_date
 from tidysales.plans.refresh import refresh_curated
-from tidysales.sinks.storage import EmptyLandingError, land_partitions, run_folder
+from tidysales.sinks.storage import EmptyLandingError, land_partitions, overwrite_table, run_folder
 from tidysales.sources import workbooks as wb
 from tidysales.sources.snapshots import MissingSnapshotError
 
@@ -50,20 +50,19 @@ def ingest_workbooks(
 
     Only .xlsx files of that folder day are decoded.  Each dataset's rows replace that
     dataset's partition of the day; other days stay as stored.  Files that cannot be landed
-    are written, with their reason, to the quarantine table of the day.  Returns the rows
-    stored for the day.  Landing nothing at all is refused.  Decoded workbooks are staged in
+    are written, with their reason, as the day's quarantine, which a rerun replaces whole.  Returns
+    the rows that this run landed.  Landing nothing at all is refused.  Decoded workbooks are staged in
     `stage_path`, by default a fresh folder of the shared root.
     """
     stage_path = stage_path or f"{run_folder(spark, 'ingest-stage')}/decoded"
     day_files = files.where(folder_date(F.col("path")) == F.lit(run_date))
     decoded = stage_decoded(spark, wb.xlsx_files(day_files), stage_path)
-    quarantine = wb.workbook_quarantine(day_files, decoded).withColumn("ingest_date", F.lit(run_date))
-    land_partitions(quarantine, quarantine_root, ("ingest_date",), require=False)
+    overwrite_table(wb.workbook_quarantine(day_files, decoded), f"{quarantine_root}/ingest_date={run_date}")
     rows = landed_rows(decoded, run_date)
     land_partitions(rows, raw_root)
-    return spark.read.parquet(raw_root).where(F.col("ingest_date") == F.lit(run_date)).select(
-        "dataset", "ingest_date", "source_file", *RAW_COLUMNS
-    )
+    landed = [r["dataset"] for r in rows.select("dataset").distinct().collect()]
+    stored = spark.read.parquet(raw_root).where((F.col("ingest_date") == F.lit(run_date)) & F.col("dataset").isin(landed))
+    return stored.select("dataset", "ingest_date", "source_file", *RAW_COLUMNS)
 
 
 def fuel_sales_etl(
@@ -82,18 +81,18 @@ def fuel_sales_etl(
     curated tables together, with their dataset.
     """
     raw_root = f"{root}/raw"
-    ingest_workbooks(spark, files, run_date, raw_root, f"{root}/quarantine")
+    rows = ingest_workbooks(spark, files, run_date, raw_root, f"{root}/quarantine")
+    landed = {r["dataset"] for r in rows.select("dataset").distinct().collect()}
     raw = spark.read.parquet(raw_root)
     published, missing = [], []
     for dataset in DATASETS:
-        try:
-            table = refresh_curated(
-                spark, raw, dataset, f"{root}/curated/{dataset}", run_date, created_at,
-                table_name=f"{table_prefix}{dataset}",
-            )
-        except MissingSnapshotError:
+        if dataset not in landed:
             missing.append(dataset)
             continue
+        table = refresh_curated(
+            spark, raw, dataset, f"{root}/curated/{dataset}", run_date, created_at,
+            table_name=f"{table_prefix}{dataset}",
+        )
         published.append(table.select(F.lit(dataset).alias("dataset"), "*"))
     if missing:
         raise EmptyLandingError(f"no landed rows for {missing} on {run_date}; their curated tables were kept")
@@ -103,20 +102,13 @@ def fuel_sales_etl(
     return result
 
 
-def landable_days(spark: SparkSession, files: DataFrame, stage_path: str) -> DataFrame:
-    """Folder days with the datasets their .xlsx workbooks would land, and row counts."""
-    decoded = stage_decoded(spark, wb.xlsx_files(files), stage_path)
-    rows = wb.dataset_rows(decoded).withColumn("day", folder_date(F.col("path")))
-    return rows.groupBy("day").agg(
-        F.countDistinct("dataset").alias("datasets"), F.count(F.lit(1)).alias("rows")
-    )
-
-
 def latest_landable_day(spark, files, stage_path, all_datasets: bool = True) -> _dt.date:
-    days = landable_days(spark, files, stage_path)
-    if all_datasets:
-        days = days.where(F.col("datasets") == len(DATASETS))
-    day = days.agg(F.max("day")).first()[0]
-    if day is None:
-        raise MissingSnapshotError("no folder day has workbooks that land rows")
-    return day
+    """The newest folder day whose workbooks land rows (of all datasets), decoding day by day from the newest."""
+    books = wb.xlsx_files(files).withColumn("day", folder_date(F.col("path")))
+    days = books.where(F.col("day").isNotNull()).select("day").distinct().orderBy(F.desc("day"))
+    for (day,) in days.toLocalIterator():
+        decoded = stage_decoded(spark, books.where(F.col("day") == F.lit(day)).drop("day"), f"{stage_path}/{day}")
+        datasets = wb.dataset_rows(decoded).select("dataset").distinct().count()
+        if datasets >= (len(DATASETS) if all_datasets else 1):
+            return day
+    raise MissingSnapshotError("no folder day has workbooks that land rows")

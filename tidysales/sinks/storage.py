@@ -8,9 +8,11 @@ or a restarted driver finds them.  A fresh sub-folder is taken per run.
 from __future__ import annotations
 
 import contextlib
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +87,13 @@ def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] in ("Location", "Type")}
 
 
+def _same_location(stored: str, path: str) -> bool:
+    """Whether two folder names, with or without scheme and authority, mean the same folder."""
+    a, b = urlsplit(stored), urlsplit(path)
+    same_store = all(not x or not y or x == y for x, y in ((a.scheme, b.scheme), (a.netloc, b.netloc)))
+    return same_store and posixpath.normpath(a.path) == posixpath.normpath(b.path)
+
+
 def register_sql_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the Parquet files at path queryable by name, as an external table.
 
@@ -95,7 +104,7 @@ def register_sql_table(spark: SparkSession, name: str, path: str) -> None:
     """
     if spark.catalog.tableExists(name):
         details = _table_details(spark, name)
-        if details.get("Location", "").rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1]):
+        if _same_location(details.get("Location", ""), path):
             spark.catalog.refreshTable(name)
             return
         if details.get("Type", "").upper() != "EXTERNAL":
