@@ -29,7 +29,7 @@ from tidysales.llm.words import mix
 
 SPACE_MARK = "▁"
 #: Words whose lattices a task keeps before it starts anew, and characters that are walked together.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 120_000
 CHUNK_CHARS = 300_000
 #: Steps in which the search first looks for regions.
 HEAD_STEPS = 128
