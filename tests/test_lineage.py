@@ -2,8 +2,9 @@
 
 import datetime as dt
 
+from tests.conftest import tables
 from tidysales.operators import lineage
-from tidysales.sources.tables import RAW_SCHEMA
+from tidysales.sources.tables import RAW_SCHEMA, read_table
 
 D1, D2 = dt.date(2022, 3, 1), dt.date(2022, 3, 2)
 T = dt.datetime(2022, 3, 1, 4, 0)
@@ -113,3 +114,10 @@ def test_revisions_heed_total_and_conflicting_landings(spark):
         "started_at timestamp, finished_at timestamp")
     found = [(r.ingest_date.day, r.ESTADO, r.old_volume, r.new_volume) for r in snapshot_revisions(raw, runs).collect()]
     assert found == [(2, "ACRE", 5.0, 6.0)]
+
+
+def test_small_run_log_meets_raw_rows_without_a_shuffle(spark, capsys):
+    raw, runs = (read_table(spark, tables("sf0.001"), name) for name in ("raw_sales_wide", "extract_runs"))
+    lineage.committed_raw_rows(raw, runs).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan

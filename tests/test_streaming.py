@@ -82,6 +82,24 @@ def test_latest_volume_matches_brute_force(spark, raw, landing):
             brute[key] = (rank, (r.volume, r.landed_at, r.ingest_date, r.run_id))
     have = {tuple(r[:7]): tuple(r[7:]) for r in got.collect()}
     assert have == {k: v for k, (_, v) in brute.items()}
+    stored = spark.read.parquet(f"{landing}/cells")
+    assert stored.count() == stored.select(*jobs.ROW_KEY).distinct().count() == len({k[:-1] for k in brute})
+
+
+def test_upsert_replayed_after_a_stop(spark, scratch):
+    def put(batch_id, *rows):
+        changed = spark.createDataFrame(rows, "k string, part int, v int")
+        jobs.upsert_batch(changed, batch_id, ("k", "part"), ("part",), f"{scratch}/table", f"{scratch}/work")
+        return {tuple(r) for r in spark.read.parquet(f"{scratch}/table").select("k", "part", "v").collect()}
+
+    put(0, ("a", 1, 1), (None, 1, 1), ("b", 2, 1))
+    after = put(1, (None, 1, 2), ("c", 3, 2))
+    assert after == {("a", 1, 1), (None, 1, 2), ("b", 2, 1), ("c", 3, 2)}
+    assert put(1, (None, 1, 2), ("c", 3, 2)) == after
+    # A replay does not read the table, which the stopped attempt may have left without some parts.
+    spark.createDataFrame([("x", 9, 9)], "k string, part int, v int").selectExpr("*", "0 bucket", "0L batch_id").write.mode(
+        "overwrite").partitionBy("bucket").parquet(f"{scratch}/table")
+    assert put(1, (None, 1, 2), ("c", 3, 2)) >= {("a", 1, 1), (None, 1, 2), ("c", 3, 2)}
 
 
 def test_quarantine_stream(spark, raw, landing):

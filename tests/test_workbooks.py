@@ -176,3 +176,23 @@ def test_newest_landable_day_decodes_no_older_day(spark, scratch):
     ])
     assert ingest.latest_landable_day(spark, files, f"{scratch}/days") == dt.date(2022, 10, 15)
     assert sorted(p.name for p in pathlib.Path(scratch, "days").iterdir()) == ["2022-10-15", "2022-10-16"]
+
+
+def test_resumed_landing_replaces_only_the_listed_workbooks(spark, scratch):
+    day, place, root = dt.date(2022, 10, 15), "file:/landing/incoming/2022/10/15", f"{scratch}/raw"
+    names = ("a.xlsx", "b.xlsx", "c.xlsx")
+    before = files_df(spark, [(f"{place}/{n}", sheet_form(OIL[:2], DIESEL)) for n in names])
+    ingest_workbooks(spark, before, day, root, f"{scratch}/quarantine")
+    # Delivered anew: a.xlsx and c.xlsx have other rows, but only a.xlsx is listed, and for one dataset.
+    now = files_df(spark, [
+        (f"{place}/a.xlsx", sheet_form(OIL[:1], DIESEL * 4)),
+        (f"{place}/b.xlsx", b"PK not a workbook"),  # made up: a truncated file
+        (f"{place}/c.xlsx", sheet_form(OIL, DIESEL * 4)),
+    ])
+    oil = "sales_of_oil_derivative_fuels"
+    listed = spark.createDataFrame([(day, oil, "a.xlsx"), (day, oil, "b.xlsx")], "run_date date, dataset string, source_file string")
+    assert ingest.resume_landings(spark, listed, now, root).count() == 1
+    stored = spark.read.parquet(root).groupBy("dataset", "source_file").count().collect()
+    assert {(r[0], r[1]): r[2] for r in stored} == {
+        (oil, "a.xlsx"): 1, (oil, "b.xlsx"): 2, (oil, "c.xlsx"): 2, **{("sales_of_diesel", n): 1 for n in names},
+    }

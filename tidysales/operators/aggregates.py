@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidysales.config import DIESEL_DATASET, OIL_DATASET
 from tidysales.functions.text import label_key_py
-from tidysales.operators.joins import LABEL_ROWS, join_checked
+from tidysales.operators.joins import stored_side
 from tidysales.operators.quality import label_dictionary, state_dictionary
 
 # The product label, as the oil-derivative sheet writes it, whose volume is diesel.
@@ -72,8 +72,8 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
     join run on one row per state label and month rather than on every row.
     """
     per_state = dated(curated).groupBy("dataset", "uf", "year_month").agg(F.sum("volume").alias("volume"))
-    names = state_dictionary(per_state, "uf", states).select("uf", "estado", "regiao")
-    matched = join_checked(per_state, names, on="uf", how="left", max_rows=LABEL_ROWS)
+    names = stored_side(state_dictionary(curated, "uf", states).select("uf", "estado", "regiao"))
+    matched = per_state.join(names, on="uf", how="left")
     return matched.groupBy("dataset", "regiao", "year_month").agg(
         F.sum("volume").alias("volume"),
         F.countDistinct("estado").alias("states"),
@@ -82,10 +82,8 @@ def regional_monthly_totals(curated: DataFrame, states: DataFrame) -> DataFrame:
 
 def state_code_enrichment(curated: DataFrame, states: DataFrame) -> DataFrame:
     """Every long row once, plus the two-letter code and region of its state (NULL if unknown)."""
-    names = state_dictionary(curated, "uf", states).select("uf", "uf_code", "regiao")
-    return join_checked(curated, names, on="uf", how="left", max_rows=LABEL_ROWS).select(
-        *curated.columns, "uf_code", "regiao"
-    )
+    names = stored_side(state_dictionary(curated, "uf", states).select("uf", "uf_code", "regiao"))
+    return curated.join(names, on="uf", how="left").select(*curated.columns, "uf_code", "regiao")
 
 
 def product_share_by_state(curated: DataFrame) -> DataFrame:
@@ -199,12 +197,11 @@ def diesel_cross_check(curated: DataFrame, oil_label: str = OIL_DIESEL_LABEL) ->
     NULL state.
     """
     rows = valued(curated)
-    per_product = (
-        rows.where(F.col("dataset") == OIL_DATASET).groupBy("uf", "year_month", "product").agg(F.sum("volume").alias("v"))
-    )
-    diesel_labels = label_dictionary(per_product, "product").where(F.col("label_key") == F.lit(label_key_py(oil_label)))
+    oil_rows = rows.where(F.col("dataset") == OIL_DATASET)
+    per_product = oil_rows.groupBy("uf", "year_month", "product").agg(F.sum("volume").alias("v"))
+    diesel_labels = label_dictionary(oil_rows, "product").where(F.col("label_key") == F.lit(label_key_py(oil_label)))
     oil = (
-        join_checked(per_product, diesel_labels.select("product"), on="product", how="left_semi", max_rows=LABEL_ROWS)
+        per_product.join(stored_side(diesel_labels.select("product")), on="product", how="left_semi")
         .groupBy("uf", "year_month")
         .agg(F.sum("v").alias("oil_diesel_volume"))
     )
@@ -231,18 +228,17 @@ def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame, labels:
     state folding and the Python label key run on the distinct labels only, whose small
     dictionaries join the combined rows (rows of unknown states drop out), and a second
     aggregation merges label variants.  `labels` (columns uf, product) is where the
-    dictionaries take their distinct labels from; any superset of the rows' labels will do,
+    dictionaries take their distinct labels from, in one scan; any superset of the rows' labels will do,
     such as a one-column scan of the raw table, which spares recomputing the rows' lineage.
     """
     rows = current_long.where(F.col("year_month").isNotNull())
-    labels = current_long if labels is None else labels
+    labels = stored_side((current_long if labels is None else labels).select("uf", "product").distinct())
     combined = rows.groupBy("dataset", "year_month", "uf", "product", "source_file").agg(
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")
     )
-    codes = state_dictionary(labels, "uf", states).select("uf", "uf_code")
-    keys = label_dictionary(labels, "product", "product_key")
-    with_code = join_checked(combined, codes, on="uf", how="inner", max_rows=LABEL_ROWS)
-    matched = join_checked(with_code, keys, on="product", how="left", max_rows=LABEL_ROWS)
+    codes = stored_side(state_dictionary(labels, "uf", states).select("uf", "uf_code"))
+    keys = stored_side(label_dictionary(labels, "product", "product_key"))
+    matched = combined.join(codes, on="uf").join(keys, on="product", how="left")
     return (
         matched.groupBy("dataset", "year_month", "uf_code", "product_key")
         .agg(
@@ -311,7 +307,7 @@ def curated_dedup_latest(curated: DataFrame) -> DataFrame:
     cond = F.col("created_at") == F.col("latest")
     for k in NATURAL_KEY:
         cond = cond & F.col(k).eqNullSafe(F.col(f"l_{k}"))
-    return join_checked(curated, latest, on=cond, how="left_semi")
+    return curated.join(latest, on=cond, how="left_semi")
 
 
 def dataset_freshness(curated: DataFrame) -> DataFrame:

@@ -1,46 +1,24 @@
-"""Joins against a small side whose size is checked before it is broadcast.
-
-A broadcast join ships the small side to every executor and avoids shuffling the large
-side, which also sidesteps skew on a hot key.  It is only safe when the small side is known
-to be small, so it happens in one of two checked ways:
-
-* for a cheap source, such as a dimension table read from storage, its row count is checked
-  first (the count stops at the limit) and the side is broadcast only within the limit;
-* for a side derived from large data (distinct labels, chosen runs), counting would run its
-  whole lineage a second time, so the decision is left to adaptive execution: Spark
-  materialises that side's shuffle, measures it, and broadcasts it only when it is under
-  `spark.sql.adaptive.autoBroadcastJoinThreshold`; otherwise the join stays a shuffle join
-  whose skewed partitions adaptive execution splits.
+"""Joins against a small side that is stored first.
+
+A broadcast join ships the small side to every executor and avoids shuffling the large one,
+which also sidesteps skew on a hot key.  It is only safe when the small side is known to be
+small.  The planner knows the size in bytes of a stored table, but not that of a side derived
+from other tables, such as chosen runs or distinct labels.  So a derived side is written to the
+shared folder once and read back: Spark then broadcasts it when it is under
+`spark.sql.autoBroadcastJoinThreshold`, before the large side is shuffled, and shuffles both
+sides otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DIMENSION_ROWS = 1_000_000
-# Label dictionaries (distinct state or product labels) are checked against the same bound;
-# their lineage is a one-column scan and a distinct, so counting them first is cheap.
-LABEL_ROWS = DIMENSION_ROWS
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = DIMENSION_ROWS) -> bool:
-    """True when the DataFrame has at most max_rows rows (counts no further than that)."""
-    return small.limit(max_rows + 1).count() <= max_rows
 
+from tidysales.sinks.storage import run_folder
 
-def join_checked(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join a small side, broadcast only after a size check.
 
-    With max_rows, the side's row count is checked now (use for cheap sources); without it,
-    adaptive execution checks the measured size at run time.
-    """
-    if max_rows is not None and fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+def stored_side(small: DataFrame) -> DataFrame:
+    """The same rows, written under the shared folder and read back."""
+    spark = small.sparkSession
+    path = f"{run_folder(spark, 'join-side')}/rows"
+    small.write.parquet(path)
+    return spark.read.schema(small.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 The run log holds one line per landing attempt (some lines repeated).  It is far smaller
 than the raw table, so every choice of runs is made on the log first, and only the chosen
-run ids meet the raw rows, through a size-checked join.  Per-group choices use
+run ids, stored so that the planner knows their size, meet the raw rows.  Per-group choices use
 aggregations (max_by) that combine map-side, never windows that gather a group in a task.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidysales.config import MONTH_COLUMNS, STATUS_FAILED, STATUS_RUNNING, STATUS_SUCCESS, TOTAL_COLUMN
 from tidysales.functions.dates import utc_date
-from tidysales.operators.joins import join_checked
+from tidysales.operators.joins import stored_side
 
 TRIPLE = ("dataset", "source_file", "ingest_date")
 
@@ -47,8 +47,7 @@ def chosen_committed_runs(runs: DataFrame) -> DataFrame:
 
 def rows_of_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows whose (run_id, dataset, source_file, ingest_date) is one of the given runs."""
-    keys = runs.select("run_id", *TRIPLE)
-    return join_checked(raw, keys, on=["run_id", *TRIPLE], how="left_semi")
+    return raw.join(runs.select("run_id", *TRIPLE), on=["run_id", *TRIPLE], how="left_semi")
 
 
 def committed_raw_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def committed_raw_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     Rows of failed, running or unlogged runs and of earlier attempts are dropped; repeated
     rows inside a kept run stay repeated.
     """
-    return rows_of_runs(raw, chosen_committed_runs(runs))
+    return rows_of_runs(raw, stored_side(chosen_committed_runs(runs)))
 
 
 def landed_triples(raw: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def landed_triples(raw: DataFrame) -> DataFrame:
 def current_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (dataset, source_file): its latest landed day that has a committed run, and that run."""
     chosen = chosen_committed_runs(runs)
-    eligible = join_checked(landed_triples(raw), chosen, on=list(TRIPLE), how="inner")
+    eligible = landed_triples(raw).join(chosen, on=list(TRIPLE))
     return eligible.groupBy("dataset", "source_file").agg(
         F.max_by(F.struct("ingest_date", "run_id"), "ingest_date").alias("pick")
     ).select("dataset", "source_file", "pick.ingest_date", "pick.run_id")
@@ -76,7 +75,7 @@ def current_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
 def current_raw_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows of each workbook's latest committed landing per dataset."""
-    return rows_of_runs(raw, current_runs(raw, runs))
+    return rows_of_runs(raw, stored_side(current_runs(raw, runs)))
 
 
 def resume_interrupted_landings(runs: DataFrame, raw: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def resume_interrupted_landings(runs: DataFrame, raw: DataFrame) -> DataFrame:
         "run_id", "dataset", "source_file", F.col("run_date").alias("ingest_date")
     )
     stale = (
-        join_checked(raw.select("run_id", *TRIPLE), unfinished, on=["run_id", *TRIPLE], how="left_semi")
+        rows_of_runs(raw.select("run_id", *TRIPLE), stored_side(unfinished))
         .select(*TRIPLE)
         .distinct()
         .withColumnRenamed("ingest_date", "run_date")
@@ -171,14 +170,15 @@ def snapshot_revisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     counted once; an identity with two different rows (TOTAL included) in one landing is skipped.  A window
     over (dataset, source_file, identity) ordered by day gives each row its previous
     occurrence (NULL identity parts group together); it is compared only when that
-    occurrence is on the workbook's previous landing day, taken from the small table of
-    landing days.  The twelve month pairs are then unpivoted and compared.
+    occurrence is on the workbook's previous landing day, taken from a scan of the landing
+    columns alone.  The twelve month pairs are then unpivoted and compared.
     """
-    landed = committed_raw_rows(raw, runs).select(*TRIPLE, *IDENTITY, *MONTH_COLUMNS, TOTAL_COLUMN).distinct()
+    chosen = stored_side(chosen_committed_runs(runs))
+    landed = rows_of_runs(raw, chosen).select(*TRIPLE, *IDENTITY, *MONTH_COLUMNS, TOTAL_COLUMN).distinct()
     single = landed.groupBy(*TRIPLE, *IDENTITY).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.struct(*MONTH_COLUMNS)).alias("new")
     ).where(F.col("n") == 1)
-    days = landed.select(*TRIPLE).distinct()
+    days = rows_of_runs(raw.select("run_id", *TRIPLE), chosen).select(*TRIPLE).distinct()
     prev_day = F.lag("ingest_date").over(Window.partitionBy("dataset", "source_file").orderBy("ingest_date"))
     pairs = days.withColumn("prev_ingest_date", prev_day).where(F.col("prev_ingest_date").isNotNull())
     history = Window.partitionBy("dataset", "source_file", *IDENTITY).orderBy("ingest_date")
@@ -187,9 +187,7 @@ def snapshot_revisions(raw: DataFrame, runs: DataFrame) -> DataFrame:
         F.lag("ingest_date").over(history).alias("seen_before"),
         F.lag("new").over(history).alias("old"),
     )
-    both = join_checked(with_prev, pairs, on=list(TRIPLE), how="inner").where(
-        F.col("seen_before") == F.col("prev_ingest_date")
-    )
+    both = with_prev.join(stored_side(pairs), on=list(TRIPLE)).where(F.col("seen_before") == F.col("prev_ingest_date"))
     cells = F.array(
         *[
             F.struct(F.lit(i).alias("month"), F.col(f"old.{m}").alias("old_volume"), F.col(f"new.{m}").alias("new_volume"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidysales.config import MONTH_COLUMNS, RAW_IDS_AND_LANDING
 from tidysales.functions.text import fold_text, label_key
-from tidysales.operators.joins import DIMENSION_ROWS, join_checked
 
 REASON_NULL_YEAR = "null_year"
 REASON_BAD_YEAR = "bad_year"
@@ -39,30 +38,28 @@ def total_mismatch_report(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.regexp_replace(c, r"(?U)^\s+|\s+$", "") == "")
+    return c.isNull() | ~c.rlike(r"(?U)\S")
 
 
-def row_reasons(year_of_day: Column | None = None) -> Column:
-    """Sorted distinct reasons why a raw row is unfit for the curated table (empty if none)."""
+def _faults() -> dict[str, Column]:
+    """Each reason that makes a raw row unfit for the curated table, with its test (never NULL)."""
     ano = F.col("ANO")
-    day_year = F.year("ingest_date") if year_of_day is None else year_of_day
     negative = reduce(lambda a, b: a | b, [F.coalesce(F.col(m) < 0, F.lit(False)) for m in MONTH_COLUMNS])
     blank = _blank(F.col("COMBUSTIVEL")) | _blank(F.col("REGIAO")) | _blank(F.col("ESTADO"))
-    candidates = [
-        F.when(ano.isNull(), F.lit(REASON_NULL_YEAR)),
-        F.when(ano.isNotNull() & ((ano < 1000) | (ano > day_year)), F.lit(REASON_BAD_YEAR)),
-        F.when(negative, F.lit(REASON_NEGATIVE)),
-        F.when(blank, F.lit(REASON_BLANK_LABEL)),
-    ]
-    return F.array_sort(F.filter(F.array(*candidates), lambda r: r.isNotNull()))
+    return {
+        REASON_BAD_YEAR: F.coalesce((ano < 1000) | (ano > F.year("ingest_date")), F.lit(False)),
+        REASON_BLANK_LABEL: blank,
+        REASON_NEGATIVE: negative,
+        REASON_NULL_YEAR: ano.isNull(),
+    }
 
 
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fit rows with all raw columns, quarantined rows with all raw columns plus reasons)."""
-    judged = raw.withColumn("reasons", row_reasons())
-    fit = judged.where(F.size("reasons") == 0).drop("reasons")
-    bad = judged.where(F.size("reasons") > 0)
-    return fit, bad
+    """(fit rows with all raw columns, quarantined rows with all raw columns plus their sorted reasons)."""
+    faults = _faults()
+    unfit = reduce(lambda a, b: a | b, faults.values())
+    reasons = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in sorted(faults.items())]))
+    return raw.where(~unfit), raw.where(unfit).withColumn("reasons", reasons)
 
 
 def quarantine_report(bad: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def state_dictionary(labels: DataFrame, label: str, states: DataFrame) -> DataFr
     distinct = labels.select(label).where(F.col(label).isNotNull()).distinct()
     keyed = distinct.withColumn("state_key", fold_text(F.col(label)))
     lookup = state_lookup(states).select("state_key", "estado", F.col("uf").alias("uf_code"), "regiao")
-    return join_checked(keyed, lookup, on="state_key", how="inner", max_rows=DIMENSION_ROWS).drop("state_key")
+    return keyed.join(lookup, on="state_key").drop("state_key")
 
 
 def label_dictionary(labels: DataFrame, label: str, key: str = "label_key") -> DataFrame:
@@ -135,7 +132,7 @@ def region_state_mismatch(raw: DataFrame, states: DataFrame) -> DataFrame:
     pairs = raw.groupBy("ESTADO", "REGIAO").agg(F.count(F.lit(1)).alias("rows"))
     keyed = pairs.withColumn("state_key", fold_text(F.col("ESTADO")))
     lookup = state_lookup(states).select("state_key", F.col("regiao").alias("expected_regiao"))
-    matched = join_checked(keyed, lookup, on="state_key", how="left", max_rows=DIMENSION_ROWS)
+    matched = keyed.join(lookup, on="state_key", how="left")
     unknown = F.col("expected_regiao").isNull()
     wrong = ~unknown & (F.col("REGIAO").isNull() | (fold_text(F.col("REGIAO")) != F.col("expected_regiao")))
     issue = F.when(unknown, F.lit("unknown_state")).when(wrong, F.lit("wrong_region"))

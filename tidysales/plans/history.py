@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidysales.functions.dates import load_timestamp
 from tidysales.operators.aggregates import NATURAL_KEY
-from tidysales.operators.joins import join_checked
 from tidysales.operators.reshape import raw_to_long
 from tidysales.operators.quality import quarantine_split
 from tidysales.operators import lineage
@@ -61,7 +60,7 @@ def merge_curated(curated: DataFrame, new_rows: DataFrame) -> DataFrame:
     keys = keys.select(*[F.col(k).alias(f"n_{k}") for k in NATURAL_KEY])
     cond = (F.col("dataset") == F.col("n_dataset")) & (F.col("year_month") == F.col("n_year_month"))
     cond = cond & F.col("uf").eqNullSafe(F.col("n_uf")) & F.col("product").eqNullSafe(F.col("n_product"))
-    kept = join_checked(curated.select(*LONG_WITH_DATASET), keys, on=cond, how="left_anti")
+    kept = curated.select(*LONG_WITH_DATASET).join(keys, on=cond, how="left_anti")
     return new_rows.select(*LONG_WITH_DATASET).unionByName(kept)
 
 

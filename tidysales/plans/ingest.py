@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysales.config import DATASETS, MONTH_COLUMNS
-from tidysales.functions.text import folder_date
+from tidysales.functions.text import file_basename, folder_date
+from tidysales.operators.joins import stored_side
+from tidysales.operators.lineage import TRIPLE
 from tidysales.plans.refresh import refresh_curated
-from tidysales.sinks.storage import EmptyLandingError, land_partitions, overwrite_table, run_folder
+from tidysales.sinks.storage import EmptyLandingError, land_partitions, overwrite_table, read_partitioned, run_folder
 from tidysales.sources import workbooks as wb
 from tidysales.sources.snapshots import MissingSnapshotError
 
@@ -65,6 +67,34 @@ def ingest_workbooks(
     return stored.select("dataset", "ingest_date", "source_file", *RAW_COLUMNS)
 
 
+def resume_landings(spark: SparkSession, work_list: DataFrame, files: DataFrame, raw_root: str) -> DataFrame:
+    """Land the workbooks of a work list again, in the place of what their unfinished attempts left.
+
+    work_list has the columns run_date, dataset and source_file, as `resume_interrupted_landings`
+    lists them.  Only the listed workbooks of those folder days are decoded, and only the listed
+    datasets of each are landed.  Rows of other workbooks stay as stored, and so do those of a
+    listed workbook that still cannot be read.  The new partitions are completed in a fresh folder
+    of the shared root before they replace the old ones.  Returns the rows that were landed.
+    """
+    listed = stored_side(work_list.select("dataset", "source_file", F.col("run_date").alias("ingest_date")).distinct())
+    folder = run_folder(spark, "resume-stage")
+    dated = wb.xlsx_files(files).withColumn("ingest_date", folder_date(F.col("path"))).withColumn(
+        "source_file", file_basename(F.col("path"))
+    )
+    books = dated.join(listed, ["source_file", "ingest_date"], "left_semi").select(*files.columns)
+    rows = wb.dataset_rows(stage_decoded(spark, books, f"{folder}/decoded"))
+    rows = rows.withColumn("ingest_date", folder_date(F.col("path"))).select(*TRIPLE, *RAW_COLUMNS)
+    landed = stored_side(rows.join(listed, list(TRIPLE), "left_semi").select(*TRIPLE, *RAW_COLUMNS))
+    if landed.isEmpty():
+        raise EmptyLandingError("none of the listed workbooks has rows to land")
+    redone = stored_side(landed.select(*TRIPLE).distinct())
+    kept = read_partitioned(spark, raw_root).join(redone.select("dataset", "ingest_date").distinct(), ["dataset", "ingest_date"], "left_semi")
+    kept = kept.join(redone, list(TRIPLE), "left_anti")
+    kept.unionByName(landed, allowMissingColumns=True).write.parquet(f"{folder}/rows")
+    land_partitions(spark.read.parquet(f"{folder}/rows"), raw_root)
+    return landed
+
+
 def fuel_sales_etl(
     spark: SparkSession,
     files: DataFrame,

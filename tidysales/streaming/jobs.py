@@ -1,9 +1,10 @@
 """Structured Streaming over raw rows as they land.
 
 Every job reads the landing folder as a file stream with a declared schema (no inference),
-keeps its progress and state in a checkpoint folder, and writes idempotently: each
-micro-batch overwrites the output partition named after its batch id, so a batch replayed
-after a restart replaces its own output instead of adding to it.  Results do not depend on
+keeps its progress and state in a checkpoint folder, and writes idempotently: a micro-batch
+that is replayed after a restart replaces its own output instead of adding to it.  Rows that
+are only added go to an output partition named after the batch id; tables of latest values
+are upserted by key (`upsert_batch`).  Results do not depend on
 how the input is cut into batches: counts add up, and the latest value of a cell is chosen
 by an ordering of the rows, not by arrival.
 
@@ -15,26 +16,31 @@ with a writer and trigger of your own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tidysales.config import MONTH_COLUMNS, RAW_IDS_AND_LANDING
 from tidysales.functions.dates import utc_date
-from tidysales.operators.quality import row_reasons
+from tidysales.operators.quality import quarantine_split
 from tidysales.operators.reshape import raw_to_long
 from tidysales.sinks.storage import land_partitions
 from tidysales.sources.tables import RAW_SCHEMA
 
+#: Files that one micro-batch takes at most, so that a first run over a full folder goes in steps.
+FILES_PER_BATCH = 1000
+#: Parts of an upserted table; a batch rewrites those that hold its keys.
+BUCKETS = 256
+
 CELL_KEY = ("dataset", "source_file", "COMBUSTIVEL", "ANO", "REGIAO", "ESTADO", "month")
 
 
-def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None):
+def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH):
     """Raw rows of a landing folder as a stream, oldest files first, with the declared schema."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -65,6 +71,33 @@ def _run(writer, checkpoint: str, available_now: bool = True, spark: SparkSessio
     return query
 
 
+# ------------------------------------------------------------------ upserts
+
+
+def upsert_batch(changed: DataFrame, batch_id: int, keys: Sequence[str], spread: Sequence[str], table: str, work: str) -> None:
+    """Put a batch's rows in the place of the table's rows with the same keys (NULL equal to NULL).
+
+    The table is split into BUCKETS parts by the `spread` columns, some of the keys, and only
+    the parts with changed keys are rewritten.  Their new content is first completed under
+    `work` and marked with the batch id.  A batch that stops while it replaces the parts is
+    replayed from there, so no stored row is lost.
+    """
+    spark = changed.sparkSession
+    done = _read_or_empty(spark, f"{work}/ready", "batch_id long")
+    if done.where(F.col("batch_id") == batch_id).isEmpty():
+        bucket = F.pmod(F.xxhash64(*spread), F.lit(BUCKETS)).cast("int")
+        stamped = changed.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").parquet(f"{work}/changed")
+        new = spark.read.parquet(f"{work}/changed")
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        old = _read_or_empty(spark, table, new.schema).where(F.col("bucket").isin(touched))
+        values = [c for c in new.columns if c not in (*keys, "bucket")]
+        merged = old.unionByName(new).groupBy("bucket", *keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+        merged.select("bucket", *keys, "v.*").write.mode("overwrite").parquet(f"{work}/merged")
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{work}/ready")
+    land_partitions(spark.read.parquet(f"{work}/merged"), table, ("bucket",), require=False)
+
+
 # ------------------------------------------------------------------ continuous unpivot
 
 
@@ -73,7 +106,7 @@ def sales_unpivot_stream(stream: DataFrame) -> DataFrame:
     return raw_to_long(stream, keep=("dataset", "ingest_date", "source_file"), created_at=None)
 
 
-def run_sales_unpivot(spark, source: str, sink: str, checkpoint: str, pattern="*.parquet", files_per_batch=None):
+def run_sales_unpivot(spark, source: str, sink: str, checkpoint: str, pattern="*.parquet", files_per_batch=FILES_PER_BATCH):
     """Append the long form of every landed raw row to a table partitioned by dataset and day.
 
     Each micro-batch is written as a batch job, under dataset=/ingest_date=/batch_id=
@@ -107,44 +140,39 @@ def read_unpivot_sink(spark: SparkSession, sink: str) -> DataFrame:
 # ------------------------------------------------------------------ landing counts
 
 
+RUN_KEY = ("dataset", "ingest_date", "run_id")
+
+
 def landing_counts_stream(stream: DataFrame) -> DataFrame:
-    """Running counts per dataset and day: all rows, on time, late, and the set of runs.
+    """Running counts per dataset, day and run: all rows, on time and late.
 
     A row is late when the UTC day of landed_at is more than one day after ingest_date.
-    Late rows are counted, never dropped, so there is no watermark; the state holds one
-    small entry per dataset and day.
+    Late rows are counted, never dropped, so there is no watermark; the state holds three
+    numbers per run, spread over all partitions.
     """
     late = F.datediff(utc_date(F.col("landed_at")), F.col("ingest_date")) > 1
-    return stream.groupBy("dataset", "ingest_date").agg(
+    return stream.groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(~late, 1)).alias("on_time_rows"),
         F.count(F.when(late, 1)).alias("late_rows"),
-        F.collect_set("run_id").alias("run_ids"),
     )
 
 
-def run_landing_counts(spark, source: str, table: str, checkpoint: str, pattern="*.parquet", files_per_batch=None):
-    """Keep the table of running counts up to date; each batch rewrites the changed keys' rows."""
+def run_landing_counts(spark, source: str, table: str, checkpoint: str, pattern="*.parquet", files_per_batch=FILES_PER_BATCH):
+    """Keep the table of running counts up to date: one row per run."""
     counts = landing_counts_stream(raw_stream(spark, source, pattern, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(table)
+        upsert_batch(batch, batch_id, RUN_KEY, RUN_KEY[:2], table, f"{checkpoint}/upsert")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark=spark)
     return read_landing_counts(spark, table)
 
 
 def read_landing_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest row of each key: the one written by the highest batch id."""
-    rows = spark.read.parquet(table)
-    latest = rows.groupBy("dataset", "ingest_date").agg(
-        F.max_by(F.struct("rows", "on_time_rows", "late_rows", "run_ids"), "batch_id").alias("v")
-    )
-    return latest.select(
-        "dataset", F.col("ingest_date").cast("date").alias("ingest_date"), "v.rows", "v.on_time_rows",
-        "v.late_rows", F.size("v.run_ids").cast("bigint").alias("runs"),
+    """The counts per dataset and day, with the number of runs."""
+    return spark.read.parquet(table).groupBy("dataset", "ingest_date").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "on_time_rows", "late_rows")], F.count("run_id").alias("runs")
     )
 
 
@@ -181,27 +209,21 @@ def latest_volume_stream(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*ROW_KEY).agg(*picks)
 
 
-def run_latest_volume(spark, source: str, table: str, checkpoint: str, pattern="*.parquet", files_per_batch=None):
-    """Upsert the cell table: each batch writes the rows of the identities whose values changed."""
+def run_latest_volume(spark, source: str, table: str, checkpoint: str, pattern="*.parquet", files_per_batch=FILES_PER_BATCH):
+    """Keep the cell table up to date: one row per sheet row identity, replaced when a value changes."""
     latest = latest_volume_stream(raw_stream(spark, source, pattern, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(table)
+        upsert_batch(batch, batch_id, ROW_KEY, ROW_KEY[:2], table, f"{checkpoint}/upsert")
 
     _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark=spark)
     return read_latest_volume(spark, table)
 
 
 def read_latest_volume(spark: SparkSession, table: str) -> DataFrame:
-    """The cell table as of its last batch: per identity the row of the highest batch id, one row per month."""
+    """The cell table as of its last batch, one row per month."""
     months = [f"m{i}" for i in range(1, 13)]
-    rows = spark.read.parquet(table)
-    latest = rows.groupBy(*ROW_KEY).agg(F.max_by(F.struct(*months), "batch_id").alias("v")).select(
-        *ROW_KEY, *[F.col(f"v.{m}").alias(m) for m in months]
-    )
-    cells_long = latest.unpivot(list(ROW_KEY), months, "m", "c")
+    cells_long = spark.read.parquet(table).unpivot(list(ROW_KEY), months, "m", "c")
     return cells_long.select(
         *ROW_KEY,
         F.substring("m", 2, 2).cast("int").alias("month"),
@@ -217,25 +239,22 @@ def read_latest_volume(spark: SparkSession, table: str) -> DataFrame:
 
 def run_quarantine(
     spark, source: str, long_table: str, quarantine_table: str, checkpoint: str, pattern="*.parquet",
-    files_per_batch=None,
+    files_per_batch=FILES_PER_BATCH,
 ):
     """Validate rows as they land: good rows go on, unpivoted, to the long table; bad ones to quarantine.
 
     Each batch overwrites its own batch-id partition of both tables, so a replayed batch
-    neither loses nor repeats rows.
+    neither loses nor repeats rows.  Each of the two writes reads the batch's files.
     """
-    judged = raw_stream(spark, source, pattern, files_per_batch).withColumn("reasons", row_reasons())
+    raw = raw_stream(spark, source, pattern, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        good = batch.where(F.size("reasons") == 0).drop("reasons")
+        good, bad = quarantine_split(batch.withColumn("batch_id", F.lit(batch_id)))
         long = raw_to_long(good, keep=("dataset", "ingest_date", "source_file", "batch_id"))
-        bad = batch.where(F.size("reasons") > 0)
         for df, path in ((long, long_table), (bad, quarantine_table)):
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-        batch.unpersist()
 
-    _run(judged.writeStream.foreachBatch(write), checkpoint)
+    _run(raw.writeStream.foreachBatch(write), checkpoint)
     return read_quarantine(spark, quarantine_table)
 
 
