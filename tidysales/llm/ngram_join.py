@@ -8,7 +8,7 @@ The join works on distinct n-gram sets, so exact copies meet once whatever their
 2. Two sets with a Jaccard similarity of at least t share an n-gram among the first
    n - ceil(t * n) + 1 of each, so only these prefixes are joined, and of them only n-grams
    that occur in two different sets.
-3. Each set is first compared with one central set per round.  Sets found alike need no
+3. Each set is first compared with a few central sets per round.  Sets found alike need no
    further comparison with each other, so a large group of copies costs links in proportion
    to its size, not to its square.
 4. Every pair that shares a prefix n-gram and is still in two groups is then compared, if
@@ -34,6 +34,8 @@ COUNTERS = 1 << 22
 BLOCKS = 64
 #: Most rounds of comparing sets with a central one before the rest is compared pair by pair.
 CENTRAL_ROUNDS = 6
+#: Central sets that a set is compared with in a round.
+CENTRAL_SETS = 4
 
 
 def _count_shingles(n: int):
@@ -212,7 +214,7 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = _with_central(members, percent, step)
         else:
             pairs = members.alias("l").join(members.alias("r"), "token").where("l.same < r.same and l.group <> r.group").where(_possible(percent))
-            pairs = pairs.select(F.col("l.same").alias("a"), F.col("r.same").alias("b")).distinct()
+            pairs = _enough_in_common(pairs, percent)
         found = stored(_links(pairs, sets, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)
         if settled or step == CENTRAL_ROUNDS:
@@ -226,8 +228,21 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links)
 
 
+def _enough_in_common(shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share enough prefix n-grams, from one row per pair and shared one.
+
+    Any other common n-gram comes after the end of one of the two prefixes, where a set of n has
+    ceil(t * n) - 1 n-grams.
+    """
+    pairs = shared.groupBy(F.col("l.same").alias("a"), F.col("r.same").alias("b")).agg(
+        F.count("*").alias("common"), F.first("l.n").alias("n"), F.first("r.n").alias("m")
+    )
+    behind = F.ceil(percent * F.greatest("n", "m") / 100) - 1
+    return pairs.where(F.col("common") + behind >= F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent) - 1e-6)).select("a", "b")
+
+
 def _with_central(members: DataFrame, percent: int, step: int) -> DataFrame:
-    """One pair for each set: with the central set that most of its prefix n-grams name.
+    """A few pairs for each set: with the central sets that most of its prefix n-grams name.
 
     An n-gram names the set with the largest share of common n-grams in the first round, and
     any other one, by a hash that changes with the round, later.
@@ -237,6 +252,6 @@ def _with_central(members: DataFrame, percent: int, step: int) -> DataFrame:
     near = members.alias("l").join(central.alias("r"), "token").where("l.group <> r.group").where(_possible(percent))
     votes = near.groupBy(F.col("l.same").alias("a"), F.col("r.same").alias("b")).count()
     first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    best = votes.withColumn("place", F.row_number().over(first)).where("place = 1")
+    best = votes.withColumn("place", F.row_number().over(first)).where(F.col("place") <= CENTRAL_SETS)
     return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
