@@ -34,6 +34,8 @@ COUNTERS = 1 << 22
 BLOCKS = 64
 #: Most rounds of comparing sets with a central one before the rest is compared pair by pair.
 CENTRAL_ROUNDS = 6
+#: A round that adds at most one link in so many is the last one of these.
+SETTLED_FROM = 100
 #: Central sets that a set is compared with in a round.
 CENTRAL_SETS = 4
 
@@ -154,18 +156,22 @@ def _verify(percent: int):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
+    """The pairs (a, b) whose whole sets are alike; only sets that stand in a pair are shuffled."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct()
+    sets = sets.join(ends, "same", "left_semi")
     left = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long")
 
 
 def _possible(percent: int):
-    """Whether two sets that share an n-gram at these places can be alike: length and position bounds."""
+    """Whether two alike sets can have their first common n-gram at these places: length and position bounds.
+
+    All common n-grams of the two stand at or after the first one in either set.
+    """
     needed = F.ceil(percent * (F.col("l.n") + F.col("r.n")) / (100 + percent) - 1e-6)
-    before = F.least("l.place", "r.place")
-    after = F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))
-    return (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (before + after >= needed)
+    behind = F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))
+    return (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & (behind >= needed)
 
 
 def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -204,7 +210,7 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all sets that are linked with another one."""
     weight = shared.groupBy("same").agg((F.count("*") / F.first("n")).alias("weight"))
     members = stored(shared.join(weight, "same").withColumn("group", F.col("same")), "ngram-members")
-    links, settled = None, False
+    links, tried, settled = None, None, False
     for step in range(CENTRAL_ROUNDS + 1):
         open_tokens = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("token")
         members = stored(members.join(open_tokens, "token", "left_semi"), "ngram-open")
@@ -214,13 +220,18 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = _with_central(members, percent, step)
         else:
             pairs = members.alias("l").join(members.alias("r"), "token").where("l.same < r.same and l.group <> r.group").where(_possible(percent))
-            pairs = _enough_in_common(pairs, percent)
+            pairs = pairs.select(F.col("l.same").alias("a"), F.col("r.same").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "ngram-pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = stored(_links(pairs, sets, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)
         if settled or step == CENTRAL_ROUNDS:
             break
-        settled = found.isEmpty()
-        if settled:
+        new = found.count()
+        settled = new * SETTLED_FROM <= links.count()
+        if not new:
             continue
         groups = connected_components(links)
         members = members.drop("group").join(groups, F.col("same") == F.col("node"), "left")
@@ -228,19 +239,6 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links)
 
 
-def _enough_in_common(shared: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share enough prefix n-grams, from one row per pair and shared one.
-
-    Any other common n-gram comes after the end of one of the two prefixes, where a set of n has
-    ceil(t * n) - 1 n-grams.
-    """
-    pairs = shared.groupBy(F.col("l.same").alias("a"), F.col("r.same").alias("b")).agg(
-        F.count("*").alias("common"), F.first("l.n").alias("n"), F.first("r.n").alias("m")
-    )
-    behind = F.ceil(percent * F.greatest("n", "m") / 100) - 1
-    return pairs.where(F.col("common") + behind >= F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent) - 1e-6)).select("a", "b")
-
-
 def _with_central(members: DataFrame, percent: int, step: int) -> DataFrame:
     """A few pairs for each set: with the central sets that most of its prefix n-grams name.
 
