@@ -71,6 +71,16 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_as_many_neighbours_as_there_are(spark):
+    rng = np.random.default_rng(5)
+    cluster = rng.normal(size=32) + 0.01 * rng.normal(size=(400, 32))
+    apart = {"few": rng.normal(size=(12, 32)), "dense": np.concatenate([cluster, rng.normal(size=(5, 32)), -cluster[:1]])}
+    for name, vectors in apart.items():
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+        found = nearest_neighbours(table, F.lit(True), 20).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(len(vectors)), min(20, len(vectors) - 1)), name
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (139, 50), (50, 50)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
