@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from tidysales.llm.credentials import redact_secrets, report_secrets
@@ -133,6 +134,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert score_toxicity(table.limit(5), same).where("score > 0.3").count() == 0
 
 
+def test_copies_take_no_places_in_what_is_learned(spark, monkeypatch):
+    monkeypatch.setattr("tidysales.llm.toxicity.train", lambda texts, toxic: {"scale": np.zeros(2), "learned": sorted(zip(toxic, texts))})
+    texts = [f"text {i}" for i in range(40)]
+    rows = [(i, t, i % 2) for i, t in enumerate(texts + 1600 * texts[:2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert learn_toxicity(table, table)["learned"] == sorted((i % 2, t) for i, t in enumerate(texts))
+    known = learn_dictionaries(table.withColumn("lang", table.toxic.cast("string")))
+    assert {k: sorted(v.decode().splitlines()) for k, v in known.items()} == {str(k): sorted(texts[k::2]) for k in (0, 1)}
+
+
 def test_segmentations_are_distinct_and_spell_the_text(spark):
     pieces, spellings = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [None, "", " two  spaces ", "▁mark é 漢字😀\n\t\0", "x" * 3000, "the same words", "the same words"]

@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidysales.llm.sampling import sample_texts
+
 #: Labelled texts per language that a dictionary may be cut from, characters taken of each, bytes of a dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 2000
@@ -32,15 +34,14 @@ UNKNOWN = "und"
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """One dictionary per language, the most frequent language first.
 
-    The texts with the smallest hashes are taken, so the sample does not depend on the order or
-    partitions of the rows.  Rows with null text or language teach nothing.
+    The distinct texts with the smallest hashes are taken, so the sample does not depend on copies, nor on
+    the order or partitions of the rows.  Rows with null text or language teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     frequent = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
-    rows = rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("hash"))
-    sample = rows.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))).where(F.col("nth") <= SAMPLE_TEXTS)
+    sample = sample_texts(rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")), "lang", SAMPLE_TEXTS)
     found: dict[str, bytes] = {lang: b"" for lang in frequent}
-    for row in sample.orderBy("lang", "nth").collect():
+    for row in sample.collect():
         found[row["lang"]] = (found[row["lang"]] + row["text"].encode() + b"\n")[:DICTIONARY_BYTES]
     return found
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidysales.llm.sampling import sample_texts
 from tidysales.llm.words import LETTERS_AND_DIGITS, Words, mix, read_words
 
 WINDOW, STRIDE = 32, 24
@@ -268,16 +269,16 @@ def _scale(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Train on at most SAMPLE_TEXTS labelled documents of each class, those with the smallest text hashes.
+    """Train on at most SAMPLE_TEXTS distinct labelled texts of each class, those with the smallest hashes.
 
     Of a long text a stretch of SAMPLE_WORDS * 8 characters is learned from.  Rows with a null text or
     label teach nothing.  With labels of one kind only, every text gets that kind's score.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null and toxic in (0, 1)")
     texts = documents.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_WORDS * 8).alias("text")).where("text is not null")
-    rows = texts.join(marked, "id").select("text", "toxic", F.xxhash64("text").alias("hash"))
+    rows = texts.join(marked, "id").select("text", "toxic")
     counts = dict(rows.groupBy("toxic").count().collect())
-    sample = [r for y in (0, 1) for r in rows.where(F.col("toxic") == y).orderBy("hash", "text").limit(SAMPLE_TEXTS).collect()]
+    sample = sample_texts(rows, "toxic", SAMPLE_TEXTS).collect()
     model = train([r["text"] for r in sample], [r["toxic"] for r in sample])
     if len(counts) == 2:  # the sample holds both classes alike, the labelled texts do not
         model["scale"] = model["scale"] + [0, np.log(counts[1] / counts[0])]
