@@ -2,7 +2,7 @@
 
 Each stage takes (spark, documents, tables_dir) and returns the documents that it keeps, with all
 their columns; the last one returns their tokens.  `run` stores every stage's result and reads it
-back for the next.
+back for the next.  Documents are told apart by their place in the stored table, as ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -14,36 +14,41 @@ from tidysales.llm.credentials import redact_secrets
 from tidysales.llm.decontamination import find_benchmark_passages
 from tidysales.llm.ngram_join import group_near_duplicates
 from tidysales.llm.pieces import default_model, load_vocabulary, sample_segmentations
-from tidysales.llm.stored import stored
+from tidysales.llm.stored import ROW_KEY, stored, with_row_key
 from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from tidysales.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in `kept`, a column of unique ids."""
-    return docs.join(stored(kept.select("doc_id"), "kept"), "doc_id", "left_semi").select(docs.columns)
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose row keys are in `kept`, without the key."""
+    return rows.join(stored(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the network, trained on the labelled ones, scores as toxic."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _keep(docs, score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM))
+    rows = with_row_key(docs)
+    return _keep(rows, score_toxicity(rows, model, ROW_KEY).where(F.col("score") < TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _keep(docs, group_near_duplicates(docs).where("doc_id = component_id"))
+    """Keep one document of each group of near duplicates: that with the smallest id, a null one only if there is no other."""
+    rows = with_row_key(docs)
+    groups = group_near_duplicates(rows, ROW_KEY).join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW_KEY)).alias("first")
+    return _keep(rows, groups.groupBy("component_id").agg(first).select("first.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return _keep(docs, found.where("not contaminated"))
+    rows = with_row_key(docs)
+    found = find_benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), ROW_KEY)
+    return _keep(rows, found.where("not contaminated"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder; n_chars follows the new text."""
-    clean = redact_secrets(docs)
+    clean = redact_secrets(with_row_key(docs), ROW_KEY)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

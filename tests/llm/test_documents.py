@@ -9,6 +9,8 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from tidysales.llm import jobs
 from tidysales.llm.credentials import redact_secrets, report_secrets
 from tidysales.llm.decontamination import find_benchmark_passages
 from tidysales.llm.languages import identify_languages, learn_dictionaries
@@ -144,6 +146,31 @@ def test_copies_take_no_places_in_what_is_learned(spark, monkeypatch):
     assert {k: sorted(v.decode().splitlines()) for k, v in known.items()} == {str(k): sorted(texts[k::2]) for k in (0, 1)}
 
 
+def test_documents_with_null_and_repeated_ids_pass_every_stage(spark, scratch):
+    rng = random.Random(8)
+    secret = "AKIA" + "Q7RZ" * 4  # made up for the test
+    a, b, c, hidden = (prose(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, b + " " + secret), (1, c), (1, c), (1, hidden), (None, c), (2, None)]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    table.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("x", hidden)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(2, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+
+    def seen(docs):
+        return sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr)
+
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert seen(corpus_pipeline.drop_toxic(spark, docs, scratch)) == sorted(rows, key=repr)
+    single = [(None, a), (None, b + " " + secret), (1, c), (1, hidden), (2, None)]
+    assert seen(corpus_pipeline.drop_near_duplicates(spark, docs, scratch)) == sorted(single, key=repr)
+    clean = [r for r in rows if r[1] != hidden]
+    assert seen(corpus_pipeline.drop_contaminated(spark, docs, scratch)) == sorted(clean, key=repr)
+    redacted = [(i, t and t.replace(secret, "[REDACTED]")) for i, t in rows]
+    assert seen(corpus_pipeline.redact(spark, docs, scratch)) == sorted(redacted, key=repr)
+    assert sorted((r.doc_id or 0, r.spans != "") for r in jobs.secret_scan(spark, scratch).collect()) == [(0, False), (0, False), (0, True), *[(1, False)] * 3, (2, False)]
+    assert sorted((r.doc_id or 0, r.contaminated) for r in jobs.benchmark_decontamination(spark, scratch).collect()) == [*[(0, False)] * 3, (1, False), (1, False), (1, True), (2, False)]
+
+
 def test_segmentations_are_distinct_and_spell_the_text(spark):
     pieces, spellings = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [None, "", " two  spaces ", "▁mark é 漢字😀\n\t\0", "x" * 3000, "the same words", "the same words"]

@@ -16,6 +16,7 @@ from tidysales.llm.languages import identify_languages, learn_dictionaries
 from tidysales.llm.ngram_join import group_near_duplicates
 from tidysales.llm.pieces import default_model, load_vocabulary, sample_segmentations
 from tidysales.llm.resampling import resample
+from tidysales.llm.stored import ROW_KEY, with_row_key
 from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from tidysales.llm.warc import read_archives, write_archives
 from tidysales.sinks.storage import run_folder
@@ -30,6 +31,11 @@ def _held_out() -> Column:
     return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == HELD_OUT
 
 
+def _with_ids(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """What was found for each row key, under the ids of the documents."""
+    return rows.select(ROW_KEY, "doc_id").join(found, ROW_KEY).drop(ROW_KEY)
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its toxicity score, learned from the labels that are not held out."""
     documents = read_table(spark, tables_dir, "documents")
@@ -47,7 +53,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its words that stand in benchmark passages, and whether they are too many."""
-    found = find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    rows = with_row_key(read_table(spark, tables_dir, "documents"))
+    found = _with_ids(rows, find_benchmark_passages(rows, read_table(spark, tables_dir, "benchmark"), ROW_KEY))
     listed = F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed.alias("items_sha256"), "contaminated")
 
@@ -59,7 +66,8 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the credentials found in it."""
-    return report_secrets(read_table(spark, tables_dir, "documents"))
+    rows = with_row_key(read_table(spark, tables_dir, "documents"))
+    return _with_ids(rows, report_secrets(rows, ROW_KEY))
 
 
 def warc_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
