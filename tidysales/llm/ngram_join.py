@@ -178,7 +178,8 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     """One row per document: its id, the size of its n-gram set and the smallest id of its group.
 
     Documents are linked when 100 * common n-grams >= percent * n-grams of either, and a group
-    is all documents that links reach.  Words are split at ASCII white space, A-Z count as a-z.
+    is all documents that links reach.  Only groups are computed: documents already known to be in
+    one group are not compared with each other, so not every link is found.  Words are split at ASCII white space, A-Z count as a-z.
     A text of fewer than n words is one n-gram.  A null or blank text has none and stays
     alone.  Other columns are not read.  Repeated ids keep one row each.  Sets are told apart
     by 64-bit hashes: among a thousand million different documents, two would be mistaken
