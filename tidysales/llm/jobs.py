@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from tidysales.llm import neighbours
 from tidysales.llm.credentials import report_secrets
 from tidysales.llm.decontamination import find_benchmark_passages
+from tidysales.llm.digest_index import DigestIndex, decide, digested
+from tidysales.llm.divergence import audit_sources
 from tidysales.llm.languages import identify_languages, learn_dictionaries
 from tidysales.llm.ngram_join import group_near_duplicates
+from tidysales.llm.phrases import mine_phrases
 from tidysales.llm.pieces import default_model, load_vocabulary, sample_segmentations
 from tidysales.llm.resampling import resample
-from tidysales.llm.stored import ROW_KEY, with_row_key
+from tidysales.llm.stored import ROW_KEY, shuffle_partitions, stored, with_row_key
 from tidysales.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from tidysales.llm.warc import read_archives, write_archives
 from tidysales.sinks.storage import run_folder
@@ -96,3 +99,30 @@ def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
     return resample(documents, documents.join(good, "doc_id", "left_semi"), share=0.5)
+
+
+def exact_dedup(spark: SparkSession, tables_dir: str, index: DigestIndex | None = None) -> DataFrame:
+    """Every document with the one of its text that stays: the largest id, or the one that `index` holds already.
+
+    The documents are delivered to the index newest ids first, in two deliveries; without an index, a new
+    one is started under the shared folder.
+    """
+    if index is None:
+        folder = run_folder(spark, "digest-index")
+        index = DigestIndex(spark, folder.rpartition("/")[2].replace("-", "_"), folder, shuffle_partitions(spark))
+    texts = stored(digested(read_table(spark, tables_dir, "documents")), "digests")
+    middle = texts.agg(F.percentile_approx("id", 0.5)).first()[0]
+    newer = F.coalesce(F.col("id") > F.lit(middle).cast("long"), F.lit(False))
+    index.add(texts.where(newer))
+    index.add(texts.where(~newer))
+    return decide(texts, index).withColumnRenamed("id", "doc_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words stray from those of the other sources of its language."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysales.sinks.storage import run_folder
@@ -34,3 +34,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session deals shuffled rows to, and so the buckets of a table joined often."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

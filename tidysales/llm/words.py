@@ -26,9 +26,12 @@ LETTERS_AND_DIGITS = (
     | (_BYTES >= 0x80)
 )
 
+LETTERS = LETTERS_AND_DIGITS & (_BYTES > 0x39)
+CAPITALS = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_folded = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint64)
+_folded = np.where(CAPITALS, _BYTES + 32, _BYTES).astype(np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,6 +41,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _undo_shift(x: np.ndarray, by: int) -> np.ndarray:
+    """x before x ^ (x >> by)."""
+    return x ^ (x >> np.uint64(by)) ^ (x >> np.uint64(2 * by))
+
+
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The values that mix was given."""
+    x = _undo_shift(x, 31) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = _undo_shift(x, 27) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return _undo_shift(x, 30)
+
+
 _BYTE_VALUE = mix((_folded + np.uint64(1)) * np.uint64(_BASE))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -95,14 +110,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return where, np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
-def read_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
+def read_words(texts: pa.Array, word_bytes: np.ndarray, at_once: int = CHUNK_BYTES) -> Iterator[Words]:
     """Words of all texts, some texts at a time so that the arrays stay in the processor's cache."""
     if not len(texts):
         return
     where, data = text_bytes(texts)
     row = 0
     while row < len(texts):
-        last = max(row + 1, int(np.searchsorted(where, where[row] + CHUNK_BYTES, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(where, where[row] + at_once, "right")) - 1)
         yield _words(where[row : last + 1] - where[row], data[where[row] : where[last]], slice(row, last), word_bytes)
         row = last
 
@@ -122,3 +137,18 @@ def _words(where: np.ndarray, data: np.ndarray, rows: slice, word_bytes: np.ndar
     np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverse[begin])
     return Words(rows, np.searchsorted(begin, where), begin, end, hashes, data)
+
+
+def prefix_hashes(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of the first `length` bytes of each word, and whether these are the whole word.
+
+    A whole word and an equal beginning of a longer word have different hashes.
+    """
+    where, data = text_bytes(words)
+    data, where = data[where[0] : where[-1]], where - where[0]
+    end = np.minimum(where[:-1] + length, where[1:])
+    whole = end == where[1:]
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=sums[1:])
+    return mix(mix((sums[end] - sums[where[:-1]]) * inverse[where[:-1]]) + whole.astype(np.uint64)), whole
