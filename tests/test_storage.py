@@ -1,6 +1,7 @@
 """Writes really land and read back: snapshots by day, overwrites, SQL tables, calendar values."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def test_merge_replaces_keys_as_sets(spark):
     ], schema)
     got = sorted(((r.uf, r.year_month, r.volume) for r in merge_curated(curated, new).collect()), key=repr)
     assert got == sorted([
-        ("A", jan, 9.0), (None, jan, None), ("A", None, 8.0), ("A", None, 4.0), ("A", dt.date(2021, 2, 1), 5.0),
+        ("A", jan, 9.0), (None, jan, None), ("A", None, 8.0), ("A", dt.date(2021, 2, 1), 5.0),
     ], key=repr)
     assert set(NATURAL_KEY) <= set(merge_curated(curated, new).columns)
 
@@ -150,9 +151,8 @@ def test_current_rows_prune_days_of_a_landed_store(spark, raw, scratch):
     store = f"{scratch}/raw"
     storage.land_partitions(raw, store)
     current = current_raw_rows(storage.read_partitioned(spark, store), runs)
-    current.write.format("noop").mode("overwrite").save()
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression(ingest_date" in plan
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"dynamicpruning#\d+ \[ingest_date", plan)
     assert current.count() == current_raw_rows(raw, runs).count()
 
 

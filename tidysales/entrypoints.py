@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables.
 
 The folder holds one Parquet table per name (raw_sales_wide, extract_runs, curated_sales,
-legacy_sales_wide, workbook_files, state_regions).  Jobs that store tables write them
+legacy_sales_wide, workbook_files, xls_workbooks, state_regions).  Jobs that store tables write them
 under a fresh folder of the session's shared checkpoint root, and return what they stored,
 read back from storage.
 """
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tidysales.config import LANDING_COLUMNS, LEGACY_MONTH_COLUMNS, LOWER_IDS, OIL_DATASET
 from tidysales.functions import dates
 from tidysales.functions.dates import month_lookup
-from tidysales.operators import aggregates, columns, landing, lineage, quality, reshape, series
+from tidysales.operators import aggregates, columns, known_at, landing, lineage, national, quality, reshape, series
 from tidysales.operators.reshape import raw_to_long
-from tidysales.plans import history, ingest, refresh
+from tidysales.plans import folders, history, ingest, refresh
 from tidysales.sinks import storage
 from tidysales.sinks.storage import run_folder
 from tidysales.sources import snapshots
@@ -29,6 +29,7 @@ from tidysales.sources.tables import (
     RAW_SALES_WIDE,
     STATE_REGIONS,
     WORKBOOK_FILES,
+    XLS_WORKBOOKS,
     read_table,
 )
 from tidysales.streaming import jobs as stream_jobs
@@ -164,10 +165,35 @@ def curated_vs_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_monthly_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National monthly fact per state code and normalised product, over current landings."""
-    labels = _raw(spark, tables_dir).select(F.col("ESTADO").alias("uf"), F.col("COMBUSTIVEL").alias("product"))
+    labels = _written_labels(spark, tables_dir)
     return aggregates.clean_monthly_sales_fact(_current_long(spark, tables_dir), _states(spark, tables_dir), labels)
 
 
+def _written_labels(spark, d):
+    """State and product labels of all landed rows: a scan of two columns."""
+    return _raw(spark, d).select(F.col("ESTADO").alias("uf"), F.col("COMBUSTIVEL").alias("product"))
+
+
+def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each state's yearly market of a product is among the reporting agents."""
+    return national.market_concentration(_current_long(spark, tables_dir), _states(spark, tables_dir), _written_labels(spark, tables_dir))
+
+
+def unified_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume per state and product from the old sheets of the 1990s to the current landings."""
+    return national.unified_sales_history(_current_long(spark, tables_dir), _legacy(spark, tables_dir), _states(spark, tables_dir))
+
+
+def snapshot_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sheet row once per period in which it stood."""
+    return known_at.snapshot_validity_history(_raw(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def sales_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National volume of every sales month as known at each month's end."""
+    return known_at.sales_vintages(_raw(spark, tables_dir), _runs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -316,6 +342,11 @@ def monthly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.monthly_volume_forecast(_curated(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that the forecast would have made over each series' last twelve months."""
+    return series.forecast_backtest(_curated(spark, tables_dir))
+
+
 def seasonal_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """States grouped by the shape of their seasonal profile per product."""
     return series.seasonal_profile_clusters(_curated(spark, tables_dir))
@@ -417,6 +448,17 @@ def fuel_sales_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.fuel_sales_etl(spark, files, day, folder, table_prefix="fuel_")
 
 
+def xls_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide rows of both datasets from all legacy binary workbooks; unreadable files are recorded aside."""
+    return ingest.xls_workbook_rows(spark, read_table(spark, tables_dir, XLS_WORKBOOKS), run_folder(spark, "xls"))
+
+
+def national_sales_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National sales from all delivered workbooks of both formats, published as one SQL table."""
+    binary = read_table(spark, tables_dir, XLS_WORKBOOKS)
+    return folders.national_sales_release(spark, _files(spark, tables_dir), binary, _states(spark, tables_dir), run_folder(spark, "release"))
+
+
 # ---------------------------------------------------------------- streams over the landing folder
 
 

@@ -221,6 +221,18 @@ def diesel_cross_check(curated: DataFrame, oil_label: str = OIL_DIESEL_LABEL) ->
     )
 
 
+def with_codes(rows: DataFrame, states: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (uf, product and more) with uf_code and product_key; rows of unknown states drop out.
+
+    `labels` has the columns uf and product with at least the labels of the rows; each distinct one
+    is normalised once.
+    """
+    labels = stored_side(labels.select("uf", "product").distinct())
+    codes = stored_side(state_dictionary(labels, "uf", states).select("uf", "uf_code"))
+    keys = stored_side(label_dictionary(labels, "product", "product_key"))
+    return rows.join(codes, on="uf").join(keys, on="product", how="left")
+
+
 def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """National fact table per state code, normalised product label and month.
 
@@ -232,13 +244,10 @@ def clean_monthly_sales_fact(current_long: DataFrame, states: DataFrame, labels:
     such as a one-column scan of the raw table, which spares recomputing the rows' lineage.
     """
     rows = current_long.where(F.col("year_month").isNotNull())
-    labels = stored_side((current_long if labels is None else labels).select("uf", "product").distinct())
     combined = rows.groupBy("dataset", "year_month", "uf", "product", "source_file").agg(
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")
     )
-    codes = stored_side(state_dictionary(labels, "uf", states).select("uf", "uf_code"))
-    keys = stored_side(label_dictionary(labels, "product", "product_key"))
-    matched = combined.join(codes, on="uf").join(keys, on="product", how="left")
+    matched = with_codes(combined, states, current_long if labels is None else labels)
     return (
         matched.groupBy("dataset", "year_month", "uf_code", "product_key")
         .agg(

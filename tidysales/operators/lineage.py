@@ -50,13 +50,22 @@ def rows_of_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return raw.join(runs.select("run_id", *TRIPLE), on=["run_id", *TRIPLE], how="left_semi")
 
 
+def _stored_runs(runs: DataFrame) -> DataFrame:
+    """Chosen runs as a stored join side that also prunes the raw table's days.
+
+    Spark prunes partitions at run time only by a side with a filter, so the side keeps its status and is
+    filtered on it once more.
+    """
+    return stored_side(runs.withColumn("status", F.lit(STATUS_SUCCESS))).where(F.col("status") == STATUS_SUCCESS)
+
+
 def committed_raw_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows of the latest successful attempt per workbook, dataset and day, unchanged.
 
     Rows of failed, running or unlogged runs and of earlier attempts are dropped; repeated
     rows inside a kept run stay repeated.
     """
-    return rows_of_runs(raw, stored_side(chosen_committed_runs(runs)))
+    return rows_of_runs(raw, _stored_runs(chosen_committed_runs(runs)))
 
 
 def landed_triples(raw: DataFrame) -> DataFrame:
@@ -75,7 +84,7 @@ def current_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
 def current_raw_rows(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows of each workbook's latest committed landing per dataset."""
-    return rows_of_runs(raw, stored_side(current_runs(raw, runs)))
+    return rows_of_runs(raw, _stored_runs(current_runs(raw, runs)))
 
 
 def resume_interrupted_landings(runs: DataFrame, raw: DataFrame) -> DataFrame:

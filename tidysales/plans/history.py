@@ -52,14 +52,13 @@ def day_long_rows(raw: DataFrame, run_date: _dt.date, created_at=None) -> DataFr
 def merge_curated(curated: DataFrame, new_rows: DataFrame) -> DataFrame:
     """All new rows, plus every published row whose key does not occur among the new rows.
 
-    Keys (dataset, year_month, uf, product) compare exactly; a NULL year_month matches
-    nothing, so published rows with a NULL month are always kept.  Matching keys are
-    replaced as a set.  The anti join is null-safe on uf and product.
+    Keys (dataset, year_month, uf, product) compare exactly, NULL equal to NULL.  Matching keys
+    are replaced as a set, so merging the same day again changes nothing.
     """
-    keys = new_rows.where(F.col("year_month").isNotNull()).select(*NATURAL_KEY).distinct()
-    keys = keys.select(*[F.col(k).alias(f"n_{k}") for k in NATURAL_KEY])
-    cond = (F.col("dataset") == F.col("n_dataset")) & (F.col("year_month") == F.col("n_year_month"))
-    cond = cond & F.col("uf").eqNullSafe(F.col("n_uf")) & F.col("product").eqNullSafe(F.col("n_product"))
+    keys = new_rows.select(*[F.col(k).alias(f"n_{k}") for k in NATURAL_KEY]).distinct()
+    cond = F.lit(True)
+    for k in NATURAL_KEY:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"n_{k}"))
     kept = curated.select(*LONG_WITH_DATASET).join(keys, on=cond, how="left_anti")
     return new_rows.select(*LONG_WITH_DATASET).unionByName(kept)
 

@@ -18,18 +18,19 @@ from tidysales.operators.lineage import TRIPLE
 from tidysales.plans.refresh import refresh_curated
 from tidysales.sinks.storage import EmptyLandingError, land_partitions, overwrite_table, read_partitioned, run_folder
 from tidysales.sources import workbooks as wb
+from tidysales.sources import xls, xlsx
 from tidysales.sources.snapshots import MissingSnapshotError
 
 RAW_COLUMNS = ("COMBUSTIVEL", "ANO", "REGIAO", "ESTADO", *MONTH_COLUMNS, "TOTAL")
 
 
-def stage_decoded(spark: SparkSession, files: DataFrame, stage_path: str, files_per_task: int = 8) -> DataFrame:
+def stage_decoded(spark: SparkSession, files: DataFrame, stage_path: str, files_per_task: int = 8, opened=xlsx.Workbook) -> DataFrame:
     """Decode workbooks once into a Parquet table in the shared folder and read it back.
 
     Later steps (landing, quarantine) read the staged table, so the costly decoding runs
     once and a lost executor re-reads files instead of re-decoding a whole lineage.
     """
-    decoded = wb.decode_workbooks(wb.spread_files(files, files_per_task))
+    decoded = wb.decode_workbooks(wb.spread_files(files, files_per_task), opened=opened)
     decoded.write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 
@@ -67,6 +68,16 @@ def ingest_workbooks(
     return stored.select("dataset", "ingest_date", "source_file", *RAW_COLUMNS)
 
 
+def xls_workbook_rows(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """Wide rows of both datasets from legacy binary workbooks: path, dataset, record, then the sheet columns.
+
+    Files that give no rows are recorded with their reason under `folder`/unreadable; they do not stop the others.
+    """
+    decoded = stage_decoded(spark, files, f"{folder}/decoded", opened=xls.XlsWorkbook)
+    overwrite_table(wb.unreadable_files(decoded), f"{folder}/unreadable")
+    return wb.dataset_rows(decoded).select("path", "dataset", "record", *RAW_COLUMNS)
+
+
 def resume_landings(spark: SparkSession, work_list: DataFrame, files: DataFrame, raw_root: str) -> DataFrame:
     """Land the workbooks of a work list again, in the place of what their unfinished attempts left.
 

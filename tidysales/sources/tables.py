@@ -21,6 +21,7 @@ EXTRACT_RUNS = "extract_runs"
 CURATED_SALES = "curated_sales"
 LEGACY_SALES_WIDE = "legacy_sales_wide"
 WORKBOOK_FILES = "workbook_files"
+XLS_WORKBOOKS = "xls_workbooks"
 STATE_REGIONS = "state_regions"
 
 # Declared schema of landed raw rows, for readers that must not infer (streams).

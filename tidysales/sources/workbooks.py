@@ -36,7 +36,7 @@ from tidysales.functions.text import (
     unaccent_name,
 )
 from tidysales.operators.columns import unaccent_columns
-from tidysales.sources import xlsx
+from tidysales.sources import xls, xlsx
 
 # Header of the wide sheets, as the workbooks write it (accented), in order.
 SHEET_HEADER = ["COMBUSTÍVEL", "ANO", "REGIÃO", "ESTADO", *MONTH_COLUMNS, "TOTAL"]
@@ -74,19 +74,23 @@ def xlsx_files(files: DataFrame) -> DataFrame:
     return files.where(F.coalesce(file_extension(F.col("path")) == "xlsx", F.lit(False)))
 
 
-def decode_workbooks(files: DataFrame, header=None, datasets=None) -> DataFrame:
-    """Decoded parts and rows of each workbook (see `xlsx.decode`), one workbook per call."""
+def decode_workbooks(files: DataFrame, header=None, datasets=None, opened=xlsx.Workbook) -> DataFrame:
+    """Decoded parts and rows of each workbook (see `xlsx.decode`), one workbook per call.
+
+    `opened` is the reader of the files' format: xlsx.Workbook or xls.XlsWorkbook.
+    """
     header = list(SHEET_HEADER if header is None else header)
     datasets = _dataset_spec() if datasets is None else list(datasets)
     columns = list(xlsx.FIELDS)
     ship_by_value(xlsx.__name__)
+    ship_by_value(xls.__name__)
     decode = xlsx.decode
 
     def run(batches):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 buffer = []
-                for row in decode(path, bytes(content), header, datasets):
+                for row in decode(path, bytes(content), header, datasets, opened):
                     buffer.append(row)
                     if len(buffer) >= BATCH_ROWS:
                         yield pd.DataFrame(buffer, columns=columns)
@@ -159,7 +163,8 @@ def pivot_cache_records(decoded: DataFrame) -> DataFrame:
 def dataset_rows(decoded: DataFrame) -> DataFrame:
     """Rows each workbook gives to each dataset (sheet rows, or cache records instead).
 
-    Columns: dataset, path, source_file, then the sheet columns without accents.
+    Columns: dataset, path, source_file, record (the row's place below the header, or the record's in its
+    cache, from 1 on), then the sheet columns without accents.
     """
     rows = data_rows(decoded).where(F.col("dataset").isNotNull()).withColumn(
         "fields", F.transform(F.col("fields"), lambda f: strip_accents(f))
@@ -168,6 +173,7 @@ def dataset_rows(decoded: DataFrame) -> DataFrame:
         "dataset",
         "path",
         file_basename(F.col("path")).alias("source_file"),
+        F.when(F.col("kind") == "sheet", F.col("record") - 1).otherwise(F.col("record")).alias("record"),
         *typed_sheet_columns([unaccent_name(n) for n in SHEET_HEADER], False),
     )
 
@@ -178,6 +184,12 @@ def sheet_catalog(decoded: DataFrame) -> DataFrame:
     return parts.select("path", "kind", "position", "name", "rows", "fields")
 
 
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """(path, reason, error) of each file that gives no rows, with what the reader says of it."""
+    bad = decoded.where((F.col("kind") == "error") | ((F.col("kind") == "file") & (F.col("status") == "no_data")))
+    return bad.select("path", F.col("status").alias("reason"), "error")
+
+
 def workbook_quarantine(files: DataFrame, decoded_xlsx: DataFrame) -> DataFrame:
     """Files that cannot be landed, with the first reason that applies.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import struct
 import xml.etree.ElementTree as ET
 import zipfile
 from io import BytesIO
@@ -203,21 +204,22 @@ def split_value(value):
     return value, None
 
 
-def decode(path: str, content: bytes, expected_header: list[str], datasets: list[tuple[str, int, int]]):
+def decode(path: str, content: bytes, expected_header: list[str], datasets: list[tuple[str, int, int]], opened=Workbook):
     """Rows describing one workbook, as tuples in the order of FIELDS.
 
     One summary row per sheet and per cache (record NULL, rows = its data row count), one
     row per sheet data row or cache record, one 'file' row telling whether any dataset has
     data, or a single 'error' row when the package cannot be read.  `datasets` holds
     (name, sheet position, cache id): a dataset takes the rows of its sheet when that sheet
-    starts with the expected header, else the records of its cache.
+    starts with the expected header, else the records of its cache.  `opened` reads the package:
+    `Workbook`, or a reader of another format with the same sheets and caches.
     """
     try:
-        wb = Workbook(content)
+        wb = opened(content)
         yield from _decode_open(path, wb, expected_header, datasets)
     except UnreadableWorkbook as exc:
         yield _row(path, "error", status="unreadable", error=str(exc))
-    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, KeyError, ValueError, IndexError) as exc:
+    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, KeyError, ValueError, IndexError, struct.error) as exc:
         yield _row(path, "error", status="unreadable", error=f"{type(exc).__name__}: {exc}")
 
 
