@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidysales.llm.components import connected_components
 from tidysales.llm.stored import stored
-from tidysales.llm.words import NOT_SPACE, mix, read_words
+from tidysales.llm.words import NOT_SPACE, in_parts, mix, read_words
 
 #: Counters of the n-gram table (one byte each per task, two in the sum), and rows it travels in.
 COUNTERS = 1 << 22
@@ -42,17 +42,12 @@ CENTRAL_SETS = 4
 
 def _count_shingles(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(COUNTERS, np.uint32), [], 0
+        total = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             for words in read_words(batch.column(0), NOT_SPACE):
-                waiting.append((words.shingles(n) & np.uint64(COUNTERS - 1)).astype(np.int32))
-                held += len(waiting[-1])
-                if held > COUNTERS:
-                    total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-                    waiting, held = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-        blocks = np.minimum(total, 255).astype(np.uint8).reshape(BLOCKS, -1)
+                some, counts = np.unique(words.shingles(n) & np.uint64(COUNTERS - 1), return_counts=True)
+                total[some] = np.minimum(total[some] + counts, 255)
+        blocks = total.reshape(BLOCKS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
 
     return count
@@ -101,7 +96,7 @@ def _identity(shingles: np.ndarray) -> int:
 def _prefixes(frequencies, n: int, percent: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = frequencies.value, set()
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, ids, found = [], [], []
             for _, shingles in _document_sets(batch, n):
                 size = len(shingles)
@@ -124,7 +119,7 @@ def _prefixes(frequencies, n: int, percent: int):
 
 def _whole_sets(n: int):
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [s for _, s in _document_sets(batch, n)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["same", "shingles"]

@@ -110,6 +110,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return where, np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, for tasks whose results are larger than the texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def read_words(texts: pa.Array, word_bytes: np.ndarray, at_once: int = CHUNK_BYTES) -> Iterator[Words]:
     """Words of all texts, some texts at a time so that the arrays stay in the processor's cache."""
     if not len(texts):
