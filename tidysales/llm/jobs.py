@@ -97,7 +97,7 @@ def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     Half of the corpus is drawn; the model of good texts is learned from all documents labelled so.
     """
     documents = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").hint("merge")  # grows with the corpus
     return resample(documents, documents.join(good, "doc_id", "left_semi"), share=0.5)
 
 
