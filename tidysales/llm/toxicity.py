@@ -276,7 +276,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null and toxic in (0, 1)")
     texts = documents.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_WORDS * 8).alias("text")).where("text is not null")
-    rows = texts.join(marked, "id").select("text", "toxic")
+    rows = texts.join(marked.hint("merge"), "id").select("text", "toxic")  # labels grow with the corpus
     counts = dict(rows.groupBy("toxic").count().collect())
     sample = sample_texts(rows, "toxic", SAMPLE_TEXTS).collect()
     model = train([r["text"] for r in sample], [r["toxic"] for r in sample])
