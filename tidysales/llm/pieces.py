@@ -126,10 +126,10 @@ class Lattices:
         self.log, self.sum = np.zeros(1 << 18, np.float32), np.zeros(1 << 18, np.float32)
 
     def add(self, words: list[str]) -> None:
-        """Build the lattices of new words, all at once."""
+        """Build the lattices of new words, all at once; each follows a space that it does not name."""
         trie, width = self.trie, self.trie.longest
-        size = np.array([len(w) for w in words])
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        size = np.array([len(w) + 1 for w in words])
+        chars = np.frombuffer((" " + " ".join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
         first = np.cumsum(size) - size
         left = np.repeat(first + size, size) - np.arange(len(chars))
         at, node, places, lengths, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), [], [], []
@@ -275,7 +275,7 @@ def _seeds(key: int, nth: int, first: int, n: int) -> np.ndarray:
 
 def _encode(shared, count: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(shared.value)
+        trie = shared.value
         lattices = Lattices(trie)
         for batch in batches:
             texts, keys = batch.column(1).to_pylist(), batch.column(2).to_pylist()
@@ -293,9 +293,18 @@ def _encode(shared, count: int):
     return encode
 
 
+def _words(text: str | None) -> list[str]:
+    """The words of a text with all spaces before them but the first; spaces at the end are a word."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or text[-1] == " ":
+        return [word[1:] for word in _WORD.findall(f" {text}")]
+    return text.split(" ")
+
+
 def _encode_rows(lattices: Lattices, ids: pa.Array, texts: list[str | None], keys: list[int], count: int) -> pa.RecordBatch:
     known = lattices.first
-    split = [_WORD.findall(f" {text}") if text else [] for text in texts]
+    split = [_words(text) for text in texts]
     new = set().union(*split).difference(known)
     if new:
         lattices.add(sorted(new))
@@ -357,7 +366,7 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, count: in
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("key"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, rank int, pieces array<int>, log_prob double, inclusion double"
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(Trie(vocabulary))  # its size is the vocabulary's
     return texts.mapInArrow(_encode(shared, count), schema).withColumnRenamed("id", id_col)
 
 
