@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidysales.llm.components import connected_components
+from tidysales.llm.encoded import bucketed
 from tidysales.llm.stored import stored
 from tidysales.llm.words import NOT_SPACE, in_parts, mix, read_words
 
@@ -151,11 +152,10 @@ def _verify(percent: int):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike; only sets that stand in a pair are shuffled."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct()
-    sets = sets.join(ends, "same", "left_semi")
+    """The pairs (a, b) whose whole sets are alike; sets lie in buckets by `same`, so the pairs go to them."""
     left = sets.select(F.col("same").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("same").alias("b"), F.col("shingles").alias("y"))
+    pairs = pairs.hint("merge")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long")
 
 
@@ -186,12 +186,15 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     sets = stored(texts.mapInArrow(_prefixes(frequencies, n, percent), "id long, n_shingles long, same long, prefix array<long>"), "ngram-prefixes")
 
     prefix = sets.where("prefix is not null").select("same", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
+    # dealt by token once: neither the aggregation nor the join and the distinct rows move them again
+    prefix = prefix.repartition("token")
     repeated = prefix.groupBy("token").agg(F.min("same").alias("x"), F.max("same").alias("y")).where("x <> y").select("token")
-    shared = stored(prefix.join(stored(repeated, "ngram-repeated"), "token", "left_semi").distinct(), "ngram-shared")
+    shared = stored(prefix.join(repeated.hint("merge"), "token", "left_semi").distinct(), "ngram-shared")
 
     chosen = sets.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(F.min("id").alias("id"))
-    chosen = stored(chosen.select("id"), "ngram-candidates")
-    whole = stored(texts.join(chosen, "id", "left_semi").mapInArrow(_whole_sets(n), "same long, shingles binary").dropDuplicates(["same"]), "ngram-sets")
+    chosen = stored(chosen.select("id"), "ngram-candidates").hint("merge")  # grows with the documents
+    whole = texts.join(chosen, "id", "left_semi").mapInArrow(_whole_sets(n), "same long, shingles binary")
+    whole = bucketed(whole.dropDuplicates(["same"]), "same", "ngram_sets")
 
     groups = _merge(shared, whole, percent)
     joined = sets.select("id", "n_shingles", "same").join(groups, F.col("same") == F.col("node"), "left")
