@@ -21,7 +21,8 @@ from tidysales.sources.tables import read_table
 
 def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose row keys are in `kept`, without the key."""
-    return rows.join(stored(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").drop(ROW_KEY)
+    kept = stored(kept.select(ROW_KEY), "kept").hint("merge")  # grows with the documents
+    return rows.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
