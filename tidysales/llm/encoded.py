@@ -7,7 +7,7 @@ it again without moving the chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +83,13 @@ def encode_texts(texts: DataFrame, word_bytes: np.ndarray, breaks: np.ndarray) -
     return bucketed(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk", "chunks")
 
 
-def bucketed(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows stored in buckets by a key and read back: joins on that key do not shuffle them again."""
+def bucketed(rows: DataFrame, key: str, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> DataFrame:
+    """Rows stored in buckets by a key and read back: joins on that key do not shuffle them again.
+
+    `prepare` is applied before they are stored, when the rows of a key are already together.
+    """
     spark = rows.sparkSession
     path, buckets = run_folder(spark, name), shuffle_partitions(spark)
     table = path.rpartition("/")[2].replace("-", "_")
-    dealt = rows.repartition(buckets, key)
-    dealt.write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    prepare(rows.repartition(buckets, key)).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
     return spark.table(table)

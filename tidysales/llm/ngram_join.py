@@ -194,7 +194,7 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     chosen = sets.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(F.min("id").alias("id"))
     chosen = stored(chosen.select("id"), "ngram-candidates").hint("merge")  # grows with the documents
     whole = texts.join(chosen, "id", "left_semi").mapInArrow(_whole_sets(n), "same long, shingles binary")
-    whole = bucketed(whole.dropDuplicates(["same"]), "same", "ngram_sets")
+    whole = bucketed(whole, "same", "ngram_sets", lambda dealt: dealt.dropDuplicates(["same"]))
 
     groups = _merge(shared, whole, percent)
     joined = sets.select("id", "n_shingles", "same").join(groups, F.col("same") == F.col("node"), "left")
@@ -205,14 +205,19 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     )
 
 
+def _open(members: DataFrame) -> DataFrame:
+    """The members of n-grams that still stand in two groups."""
+    tokens = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("token")
+    return members.join(tokens.hint("merge"), "token", "left_semi")
+
+
 def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all sets that are linked with another one."""
     weight = shared.groupBy("same").agg((F.count("*") / F.first("n")).alias("weight"))
-    members = stored(shared.join(weight, "same").withColumn("group", F.col("same")), "ngram-members")
+    members = shared.join(weight, "same").withColumn("group", F.col("same"))
     links, tried, settled = None, None, False
     for step in range(CENTRAL_ROUNDS + 1):
-        open_tokens = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("token")
-        members = stored(members.join(open_tokens, "token", "left_semi"), "ngram-open")
+        members = bucketed(members, "token", "ngram_open", _open)
         if links is not None and members.isEmpty():
             break
         if step < CENTRAL_ROUNDS and not settled:
