@@ -33,6 +33,8 @@ from tidysales.llm.words import NOT_SPACE, in_parts, mix, read_words
 #: Counters of the n-gram table (one byte each per task, two in the sum), and rows it travels in.
 COUNTERS = 1 << 22
 BLOCKS = 64
+#: Bytes of each hash by which two whole sets are compared.
+SET_BYTES = 6
 #: Most rounds of comparing sets with a central one before the rest is compared pair by pair.
 CENTRAL_ROUNDS = 6
 #: A round that adds at most one link in so many is the last one of these.
@@ -118,12 +120,23 @@ def _prefixes(frequencies, n: int, percent: int):
     return prefixes
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The leading SET_BYTES of each hash: two n-grams of a pair of sets hardly ever agree in them by chance."""
+    return shingles.byteswap().view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    out = np.zeros((data.size // SET_BYTES, 8), np.uint8)
+    out[:, :SET_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SET_BYTES)
+    return out.reshape(-1).view(np.uint64).byteswap()
+
+
 def _whole_sets(n: int):
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             sets = [s for _, s in _document_sets(batch, n)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["same", "shingles"]
+                [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([_packed(s) for s in sets], pa.binary())], ["same", "shingles"]
             )
 
     return whole_sets
@@ -143,7 +156,7 @@ def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [
-                _alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                _alike(_unpacked(x.as_buffer()), _unpacked(y.as_buffer()), percent)
                 for x, y in zip(batch.column(2), batch.column(3))
             ]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -186,10 +199,9 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     sets = stored(texts.mapInArrow(_prefixes(frequencies, n, percent), "id long, n_shingles long, same long, prefix array<long>"), "ngram-prefixes")
 
     prefix = sets.where("prefix is not null").select("same", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
-    # dealt by token once: neither the aggregation nor the join and the distinct rows move them again
-    prefix = prefix.repartition("token")
-    repeated = prefix.groupBy("token").agg(F.min("same").alias("x"), F.max("same").alias("y")).where("x <> y").select("token")
-    shared = stored(prefix.join(repeated.hint("merge"), "token", "left_semi").distinct(), "ngram-shared")
+    of_token = Window.partitionBy("token")  # moves each row once; an aggregation and a join would do so twice
+    repeated = prefix.withColumn("others", F.min("same").over(of_token) < F.max("same").over(of_token)).where("others").drop("others")
+    shared = stored(repeated.distinct(), "ngram-shared")
 
     chosen = sets.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(F.min("id").alias("id"))
     chosen = stored(chosen.select("id"), "ngram-candidates").hint("merge")  # grows with the documents
