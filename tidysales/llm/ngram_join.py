@@ -7,13 +7,15 @@ The join works on distinct n-gram sets, so exact copies meet once whatever their
    many documents share out of the prefixes.
 2. Two sets with a Jaccard similarity of at least t share an n-gram among the first
    n - ceil(t * n) + 1 of each, so only these prefixes are joined, and of them only n-grams
-   that occur in two different sets.
+   that occur in two different sets of similar size.
 3. Each set is first compared with a few central sets per round.  Sets found alike need no
    further comparison with each other, so a large group of copies costs links in proportion
    to its size, not to its square.
 4. Every pair that shares a prefix n-gram and is still in two groups is then compared, if
    its lengths and the n-gram's positions allow the similarity.  A pair is verified once, on
    the whole sets, after a bound on their halves.
+
+Every side of a join here grows with the corpus, so sorted merges are asked for at every size.
 """
 
 from __future__ import annotations
@@ -199,20 +201,22 @@ def group_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col
     sets = stored(texts.mapInArrow(_prefixes(frequencies, n, percent), "id long, n_shingles long, same long, prefix array<long>"), "ngram-prefixes")
 
     prefix = sets.where("prefix is not null").select("same", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
-    of_token = Window.partitionBy("token")  # moves each row once; an aggregation and a join would do so twice
-    repeated = prefix.withColumn("others", F.min("same").over(of_token) < F.max("same").over(of_token)).where("others").drop("others")
-    shared = stored(repeated.distinct(), "ngram-shared")
+    # a set goes on with an n-gram only if the next smaller or larger set that has it is close enough in size
+    by_size = Window.partitionBy("token").orderBy("n")
+    placed = prefix.repartition("token").distinct().withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+    near = (100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger"))
+    shared = stored(placed.where(near).drop("smaller", "larger"), "ngram-shared")
 
-    chosen = sets.join(shared.select("same").distinct(), "same", "left_semi").groupBy("same").agg(F.min("id").alias("id"))
+    chosen = sets.join(shared.select("same").distinct().hint("merge"), "same", "left_semi").groupBy("same").agg(F.min("id").alias("id"))
     chosen = stored(chosen.select("id"), "ngram-candidates").hint("merge")  # grows with the documents
     whole = texts.join(chosen, "id", "left_semi").mapInArrow(_whole_sets(n), "same long, shingles binary")
     whole = bucketed(whole, "same", "ngram_sets", lambda dealt: dealt.dropDuplicates(["same"]))
 
-    groups = _merge(shared, whole, percent)
+    groups = _merge(shared, whole, percent).hint("merge")
     joined = sets.select("id", "n_shingles", "same").join(groups, F.col("same") == F.col("node"), "left")
     joined = joined.select("id", "n_shingles", F.coalesce("component", "same").alias("group"))
     smallest = joined.where("group is not null").groupBy("group").agg(F.min("id").alias("smallest"))
-    return joined.join(smallest, "group", "left").select(
+    return joined.join(smallest.hint("merge"), "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
     )
 
@@ -226,7 +230,7 @@ def _open(members: DataFrame) -> DataFrame:
 def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all sets that are linked with another one."""
     weight = shared.groupBy("same").agg((F.count("*") / F.first("n")).alias("weight"))
-    members = shared.join(weight, "same").withColumn("group", F.col("same"))
+    members = shared.join(weight.hint("merge"), "same").withColumn("group", F.col("same"))
     links, tried, settled = None, None, False
     for step in range(CENTRAL_ROUNDS + 1):
         members = bucketed(members, "token", "ngram_open", _open)
@@ -250,7 +254,7 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if not new:
             continue
         groups = connected_components(links)
-        members = members.drop("group").join(groups, F.col("same") == F.col("node"), "left")
+        members = members.drop("group").join(groups.hint("merge"), F.col("same") == F.col("node"), "left")
         members = members.withColumn("group", F.coalesce("component", "same")).drop("node", "component")
     return connected_components(links)
 
