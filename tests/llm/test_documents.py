@@ -174,11 +174,12 @@ def test_documents_with_null_and_repeated_ids_pass_every_stage(spark, scratch):
 def test_segmentations_are_distinct_and_spell_the_text(spark):
     pieces, spellings = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [None, "", " two  spaces ", "▁mark é 漢字😀\n\t\0", "x" * 3000, "the same words", "the same words"]
-    samples = sample_segmentations(documents(spark, texts), pieces, count=4)
+    samples = sample_segmentations(documents(spark, texts), pieces, count=4, spellings=spellings)
     rows = decode_pieces(samples, spellings).collect()
     for i, text in enumerate(texts):
         own = [r for r in rows if r.doc_id == i]
         assert {r.text for r in own} == {text or ""}
+        assert {r.text_sha256 for r in own} == {hashlib.sha256((text or "").encode()).hexdigest()}
         assert len({tuple(r.pieces) for r in own}) == len(own) == (4 if text else 1)
     again = {(r.doc_id, r["rank"]): r.pieces for r in samples.repartition(5).collect()}
     assert again == {(r.doc_id, r["rank"]): r.pieces for r in rows}

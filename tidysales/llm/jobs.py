@@ -86,9 +86,9 @@ def ngram_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentencepiece_sampling(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every whole document, with their inclusion scores."""
-    vocabulary, _ = load_vocabulary(model_file or default_model())
-    return sample_segmentations(read_table(spark, tables_dir, "documents"), vocabulary)
+    """Two distinct sampled segmentations of every whole document, with their inclusion scores and the digest of what they decode to."""
+    vocabulary, spellings = load_vocabulary(model_file or default_model())
+    return sample_segmentations(read_table(spark, tables_dir, "documents"), vocabulary, spellings=spellings)
 
 
 def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:

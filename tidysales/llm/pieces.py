@@ -14,7 +14,9 @@ row's key only.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
+import math
 import os
 import re
 from collections.abc import Generator, Iterator
@@ -35,6 +37,7 @@ CHUNK_CHARS = 300_000
 HEAD_STEPS = 128
 _WORD = re.compile(r" *[^ ]+| +")
 _GOLD = 0x9E3779B97F4A7C15
+_ALL = (1 << 64) - 1
 Vocabulary = dict[str, tuple[float, int]]
 
 
@@ -185,10 +188,24 @@ class Lattices:
         held[at : at + len(values)] = values
 
 
-def _uniform(seed: np.ndarray, *parts: np.ndarray | int) -> np.ndarray:
+def _mix_one(x: int) -> int:
+    """What `mix` makes of a single value; for one number plain integers are faster than an array."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _ALL
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _ALL
+    return x ^ (x >> 31)
+
+
+def _uniform(key: int, *parts: int) -> float:
+    """A random number from 0 to 1 that depends on the key and the parts."""
     for part in parts:
-        seed = mix(seed + np.asarray(part).astype(np.uint64) * np.uint64(_GOLD))
-    return (seed >> np.uint64(11)) * 2.0**-53
+        key = _mix_one(key + part * _GOLD & _ALL)
+    return (key >> 11) * 2.0**-53
+
+
+def _uniforms(key: int, use: int, nth: int, count: int) -> np.ndarray:
+    """Numbers such as `_uniform` gives for (use, nth, 0), (use, nth, 1) and so on."""
+    start = _mix_one(_mix_one(key + use * _GOLD & _ALL) + nth * _GOLD & _ALL)
+    return (mix(np.arange(count, dtype=np.uint64) * np.uint64(_GOLD) + np.uint64(start)) >> np.uint64(11)) * 2.0**-53
 
 
 def _walk(lattices: Lattices, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,8 +240,7 @@ def _search(lattices: Lattices, words: np.ndarray, key: int, count: int) -> Gene
     words: first node of each word.  The search yields the nodes and seeds of the walks that it
     needs and is sent their steps, so that the walks of many texts are made together.
     """
-    seed = np.array([key], np.uint64)
-    value = -float(np.log(-np.log(_uniform(seed, 1)[0] + 1e-300)))
+    value = -math.log(-math.log(_uniform(key, 1) + 1e-300))
     found, regions = [], []
     walk, lengths = yield words, _seeds(key, 0, 0, len(words))
     from_step, excluded, prefix = 0, (), 0.0
@@ -242,7 +258,7 @@ def _search(lattices: Lattices, words: np.ndarray, key: int, count: int) -> Gene
             left[0] -= np.exp(lattices.log[list(excluded)].astype(np.float64)).sum()
         with np.errstate(divide="ignore"):
             mass = np.log(np.where(left > 1e-6, left, 0)) + prefix + before
-            noise = np.log(-np.log(_uniform(seed, 2, nth, np.arange(len(free))) + 1e-300))
+            noise = np.log(-np.log(_uniforms(key, 2, nth, len(free)) + 1e-300))
             values = -np.logaddexp(-value, noise - mass)
         for i in np.argsort(-values)[: count - nth + 1].tolist():
             if values[i] > -np.inf:
@@ -255,9 +271,9 @@ def _search(lattices: Lattices, words: np.ndarray, key: int, count: int) -> Gene
         prefix = float(lattices.log[walk[:from_step]].sum(dtype=np.float64))
         # another step from the same node, then freely to the end of the word and of the text
         node = int(np.searchsorted(lattices.start[: lattices.nodes + 1], np.int32(excluded[0]), "right")) - 1
-        ways = np.setdiff1d(np.arange(lattices.start[node], lattices.start[node + 1]), excluded)
+        ways = np.array([way for way in range(lattices.start[node], lattices.start[node + 1]) if way not in excluded])
         sums = np.cumsum(np.exp(lattices.log[ways].astype(np.float64)))
-        step = ways[min(int(np.searchsorted(sums, _uniform(seed, 3, nth)[0] * sums[-1], "right")), len(ways) - 1)]
+        step = ways[min(int(np.searchsorted(sums, _uniform(key, 3, nth) * sums[-1], "right")), len(ways) - 1)]
         ends = np.cumsum(lengths)
         word = int(np.searchsorted(ends, from_step, "right"))
         nodes = np.concatenate([[lattices.after[step]], words[word + 1 :]])
@@ -273,10 +289,21 @@ def _seeds(key: int, nth: int, first: int, n: int) -> np.ndarray:
     return mix(np.arange(first, first + n, dtype=np.uint64) * np.uint64(_GOLD) + np.uint64(start))
 
 
-def _encode(shared, count: int):
+def _decoded(pieces: pa.ListArray, spellings: pa.Array) -> list[bytes | None]:
+    """The UTF-8 text of each list of pieces, all looked up at once."""
+    spelled = spellings.take(pieces.flatten())
+    ends = np.frombuffer(spelled.buffers()[1], np.int32, len(spelled) + 1) if len(spelled) else np.zeros(1, np.int32)
+    data, size = spelled.buffers()[2] or b"", np.asarray(pieces.value_lengths().fill_null(0), np.int64)
+    bounds = ends[np.concatenate([[0], np.cumsum(size)])].tolist()
+    held, data = pieces.is_valid().to_pylist(), memoryview(data)
+    return [bytes(data[low + 1 : high]) if valid else None for valid, low, high in zip(held, bounds, bounds[1:])]
+
+
+def _encode(shared, count: int, spellings: list[bytes] | None = None):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
         lattices = Lattices(trie)
+        spelled = None if spellings is None else pa.array(spellings, pa.binary())
         for batch in batches:
             texts, keys = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             row = 0
@@ -287,7 +314,11 @@ def _encode(shared, count: int):
                     last += 1
                 if len(lattices.first) > KEPT_WORDS:
                     lattices = Lattices(trie)
-                yield _encode_rows(lattices, batch.column(0).slice(row, last - row), texts[row:last], keys[row:last], count)
+                found = _encode_rows(lattices, batch.column(0).slice(row, last - row), texts[row:last], keys[row:last], count)
+                if spelled is not None:
+                    digests = [hashlib.sha256(text).hexdigest() for text in _decoded(found.column(2), spelled)]
+                    found = found.append_column("text_sha256", pa.array(digests, pa.string()))
+                yield found
                 row = last
 
     return encode
@@ -357,24 +388,31 @@ def _spell_out(trie: Trie, flat: np.ndarray, ends: np.ndarray) -> tuple[np.ndarr
     return out, place[ends]
 
 
-def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, count: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sample_segmentations(
+    documents: DataFrame, vocabulary: Vocabulary, count: int = 2, id_col: str = "doc_id", text_col: str = "text", spellings: list[bytes] | None = None
+) -> DataFrame:
     """(id, rank, pieces, log_prob, inclusion): up to `count` distinct segmentations of each whole text.
 
     `inclusion` is the chance that a draw with the same threshold holds the segmentation; its inverse
     weighs the sample.  A text with fewer segmentations yields all of them; a null or empty one yields
     one without pieces.  Rows with equal ids get equal samples of equal texts.  Other columns are not read.
+
+    Given the vocabulary's spellings, every sample is decoded again, and `text_sha256` is the digest of the
+    text that its pieces spell: that of the document's own text, or of an empty one if it is null.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("key"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, rank int, pieces array<int>, log_prob double, inclusion double"
+    if spellings is not None:
+        schema += ", text_sha256 string"
     shared = documents.sparkSession.sparkContext.broadcast(Trie(vocabulary))  # its size is the vocabulary's
-    return texts.mapInArrow(_encode(shared, count), schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_encode(shared, count, spellings), schema).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(samples: DataFrame, spellings: list[bytes], pieces_col: str = "pieces") -> DataFrame:
     """The rows with a column `text`: exactly the text that was encoded (a null text comes back empty)."""
 
-    @F.pandas_udf("string")
-    def spell(column):
-        return column.map(lambda ids: None if ids is None else b"".join([spellings[i] for i in ids])[1:].decode())
+    @F.arrow_udf("string")
+    def spell(column: pa.Array) -> pa.Array:
+        return pa.array(_decoded(column, pa.array(spellings, pa.binary())), pa.binary()).cast(pa.string())
 
     return samples.withColumn("text", spell(F.col(pieces_col)))
