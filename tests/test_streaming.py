@@ -1,14 +1,16 @@
 """Streams over the landing folder: cut into batches, stopped and restarted, they give the batch answer."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
+from tidysales import entrypoints
 from tidysales.operators.quality import quarantine_report, quarantine_split
 from tidysales.operators.reshape import raw_to_long
-from tidysales.sources.tables import read_table
+from tidysales.sources.tables import RAW_SCHEMA, read_table
 from tidysales.streaming import jobs
 
 
@@ -102,6 +104,29 @@ def test_upsert_replayed_after_a_stop(spark, scratch):
     assert put(1, (None, 1, 2), ("c", 3, 2)) >= {("a", 1, 1), (None, 1, 2), ("c", 3, 2)}
 
 
+@pytest.mark.parametrize("job, results", [
+    (entrypoints.streaming_landing_counts, 6),
+])
+def test_table_is_streamed_from_a_file_a_folder_and_partitions(spark, scratch, job, results):
+    """The same rows come in whether the raw table is one file, a folder of files, or partitioned by dataset and day."""
+    day = dt.date(2022, 3, 1)
+    landed = dt.datetime(2022, 3, 1, 5, tzinfo=dt.timezone.utc)
+    made = [
+        (f"d{i % 2}", day + dt.timedelta(i % 3), i, "a.xls", landed, "GLP", 2000 + i if i % 4 else None, "SUL", "PARANÁ", *[float(i)] * 13)
+        for i in range(12)
+    ]
+    raw = spark.createDataFrame(made, RAW_SCHEMA)
+    raw.repartition(3).write.parquet(f"{scratch}/folder/raw_sales_wide.parquet")
+    raw.write.partitionBy("dataset", "ingest_date").parquet(f"{scratch}/days/raw_sales_wide.parquet")
+    raw.coalesce(1).write.parquet(f"{scratch}/staged")
+    os.makedirs(f"{scratch}/file")
+    part = next(f for f in os.listdir(f"{scratch}/staged") if f.endswith(".parquet"))
+    os.replace(f"{scratch}/staged/{part}", f"{scratch}/file/raw_sales_wide.parquet")
+    file, folder, days = (rows(job(spark, f"{scratch}/{kind}"), ["created_at"]) for kind in ("file", "folder", "days"))
+    assert len(file) == results
+    assert folder == file and days == file
+
+
 def test_quarantine_stream(spark, raw, landing):
     first, second = split_days(raw)
     land_files(raw, landing, first)
