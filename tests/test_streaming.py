@@ -107,6 +107,8 @@ def test_upsert_replayed_after_a_stop(spark, scratch):
 @pytest.mark.parametrize("job, results", [
     (entrypoints.streaming_landing_counts, 6),
     (entrypoints.streaming_latest_volume, 120),  # the three rows without a year are one sheet row
+    (entrypoints.streaming_sales_unpivot, 144),
+    (entrypoints.streaming_quarantine, 3),
 ])
 def test_table_is_streamed_from_a_file_a_folder_and_partitions(spark, scratch, job, results):
     """The same rows come in whether the raw table is one file, a folder of files, or partitioned by dataset and day."""
