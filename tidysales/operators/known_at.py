@@ -51,7 +51,9 @@ def sales_vintages(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
     A month's end counts when its month has a landing of either dataset; the list of them, one per calendar
     month, is read first.  Landings that no month's end sees are never read.  Volumes are summed per
-    landing and label before they are copied to the month ends that the landing holds for.
+    landing, product and year before they are copied to the month ends that the landing holds for.  A month's
+    end sees one landing of a workbook, so the sums with a volume are the workbooks, and no name is kept
+    to tell them apart.
     """
     landings = landing_periods(raw, runs)
     month_ends = [r[0] for r in landings.select(F.last_day("ingest_date")).distinct().orderBy(F.last_day("ingest_date")).collect()]
@@ -59,16 +61,18 @@ def sales_vintages(raw: DataFrame, runs: DataFrame) -> DataFrame:
     seen = F.filter(listed, lambda d: (d >= F.col("ingest_date")) & (F.col("next_date").isNull() | (d < F.col("next_date"))))
     landings = stored_side(landings.withColumn("seen", seen).where(F.size("seen") > 0))
 
-    written = ("dataset", "source_file", "seen", "COMBUSTIVEL", "ANO")
-    sums = raw.join(landings.select("run_id", *TRIPLE, "seen"), on=["run_id", *TRIPLE]).groupBy(*written).agg(
-        *[F.sum(m).alias(str(i)) for i, m in enumerate(MONTH_COLUMNS, start=1)]
-    )
-    long = sums.unpivot(list(written), [str(i) for i in range(1, 13)], "month", "volume").where(F.col("volume").isNotNull())
-    long = long.withColumn("year_month", year_month_date(F.col("ANO"), F.col("month").cast("int"))).where(F.col("year_month").isNotNull())
     keys = stored_side(label_dictionary(raw.select("COMBUSTIVEL").distinct(), "COMBUSTIVEL", "product_key"))
-    known = long.join(keys, on="COMBUSTIVEL", how="left").withColumn("as_of", F.explode("seen"))
+    landed = raw.join(landings.select("run_id", *TRIPLE, "seen"), on=["run_id", *TRIPLE]).join(keys, on="COMBUSTIVEL", how="left")
+    landed = landed.where(year_month_date(F.col("ANO"), F.lit(1)).isNotNull())
+    sums = landed.groupBy("dataset", "source_file", "seen", "product_key", "ANO").agg(*[F.sum(m).alias(m) for m in MONTH_COLUMNS])
+    known = sums.withColumn("as_of", F.explode("seen")).groupBy("dataset", "product_key", "ANO", "as_of").agg(
+        *[F.struct(F.lit(i).alias("month"), F.sum(m).alias("volume"), F.count(m).alias("workbooks")).alias(m) for i, m in enumerate(MONTH_COLUMNS, start=1)]
+    )
+    totals = known.select("dataset", "product_key", "ANO", "as_of", F.inline(F.array(*MONTH_COLUMNS))).where(F.col("volume").isNotNull())
     series = ("dataset", "product_key", "year_month")
-    totals = known.groupBy(*series, "as_of").agg(F.sum("volume").alias("volume"), F.countDistinct("source_file").alias("workbooks"))
+    totals = totals.select(
+        "dataset", "product_key", year_month_date(F.col("ANO"), F.col("month")).alias("year_month"), "as_of", "volume", "workbooks"
+    )
     place = F.array_position(listed, F.col("as_of")).cast("int")
     before = Window.partitionBy(*series).orderBy("place").rangeBetween(-1, -1)
     return totals.withColumn("place", place).withColumn("previous_volume", F.max("volume").over(before)).drop("place")
