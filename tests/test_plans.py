@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidysales.operators.aggregates import clean_monthly_sales_fact
 from tidysales.operators.known_at import sales_vintages
 from tidysales.sources.tables import RAW_SCHEMA
 
@@ -30,3 +31,11 @@ def test_vintages_hold_no_workbook_names_per_month_end(spark):
     assert "source_file" not in plan(got).split("explode(")[0]
     months = {r.year_month.month: (r.product_key, r.as_of, r.volume, r.workbooks, r.previous_volume) for r in got.collect()}
     assert months == {m: ("GLP", dt.date(2022, 3, 31), 7.0 if m < 12 else 4.0, 2 if m < 12 else 1, None) for m in range(1, 13)}
+
+
+def test_monthly_fact_is_summed_before_it_is_unpivoted(spark):
+    states = spark.createDataFrame([("PARANÁ", "PR", "SUL")], "estado string, uf string, regiao string")
+    got = clean_monthly_sales_fact(raw_rows(spark), states)
+    assert plan(got).index("Expand") < plan(got).index("Aggregate")
+    months = {r.year_month.month: (r.uf_code, r.product_key, r.volume, r.files, r.rows) for r in got.collect()}
+    assert months == {m: ("PR", "GLP", 7.0 if m < 12 else 4.0, 2, 3) for m in range(1, 13)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidysales.config import LEGACY_MONTH_COLUMNS
 from tidysales.functions.dates import month_lookup
-from tidysales.operators.aggregates import valued, with_codes
+from tidysales.operators.aggregates import monthly_by_code, valued, with_codes, written_labels
 from tidysales.operators.joins import stored_side
 from tidysales.operators.reshape import sheet_to_long
 
@@ -60,10 +60,7 @@ def unified_sales_history(current_long: DataFrame, legacy: DataFrame, states: Da
     )
 
 
-def national_sales(long: DataFrame, states: DataFrame) -> DataFrame:
-    """Per dataset, month, state and product: the volume of all agents and their number (long has the column `agent`)."""
-    rows = long.where(F.col("year_month").isNotNull())
-    sums = rows.groupBy("dataset", "year_month", "uf", "product", "agent").agg(F.sum("volume").alias("volume"))
-    return with_codes(sums, states, long).groupBy("dataset", "year_month", "uf_code", "product_key").agg(
-        F.sum("volume").alias("volume"), F.countDistinct("agent").alias("agents")
-    )
+def national_sales(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Per dataset, month, state and product: the volume of all agents and their number (raw rows with the column `agent`)."""
+    sums = monthly_by_code(rows, states, written_labels(rows), "agent")
+    return sums.select("dataset", "year_month", "uf_code", "product_key", "volume", F.col("reporters").alias("agents"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidysales.config import DATASETS, MONTH_COLUMNS, SHEET_IDS, TOTAL_COLUMN
 from tidysales.functions.text import file_basename, folder_date
 from tidysales.operators.national import national_sales
-from tidysales.operators.reshape import raw_to_long
 from tidysales.plans.ingest import RAW_COLUMNS, stage_decoded
 from tidysales.plans.refresh import refresh_curated
 from tidysales.sinks.storage import land_partitions, overwrite_table, read_partitioned, register_sql_table, run_folder
@@ -75,8 +74,7 @@ def national_sales_release(
         F.max(F.struct("modificationTime", "path")).alias("latest")
     )
     counted = counted.select("agent", F.col("latest.path").alias("path"))
-    long = raw_to_long(rows.join(counted, "path"), keep=("dataset", "agent"), with_created_at=False)
-    overwrite_table(national_sales(long, states), f"{root}/published")
+    overwrite_table(national_sales(rows.join(counted, "path"), states), f"{root}/published")
     register_sql_table(spark, table_name, f"{root}/published")
     return spark.table(table_name)
 
