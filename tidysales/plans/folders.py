@@ -95,13 +95,15 @@ def migrate_raw_area(spark: SparkSession, area: str, raw_root: str) -> DataFrame
 
     The old pipeline inferred types file by file: whole numbers as bigint, entirely blank columns as double, text
     columns included.  One scan with one schema cannot read such files, so each is read whole in a task and cast;
-    a single process once wrote it from memory, so it fits there.  The old files are only read, and
+    a single process once wrote it from memory, so it fits there.  A file holds one dataset and day, so the
+    task that reads it also writes that partition, and no rows are shuffled.  The old files are only read, and
     a rerun replaces the same partitions.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(area)
     kinds = {**dict.fromkeys(SHEET_IDS, "string"), "ANO": "bigint", **dict.fromkeys((*MONTH_COLUMNS, TOTAL_COLUMN), "double")}
     schema = ", ".join(["path string", *(f"`{c}` {kinds[c]}" for c in RAW_COLUMNS)])
-    rows = wb.spread_files(files.select("path", "content")).mapInArrow(_one_schema, schema)
+    rows = files.select("path", "content").mapInArrow(_one_schema, schema)
     dataset = F.regexp_replace(file_basename(F.col("path")), r"\.parquet$", "").alias("dataset")
-    land_partitions(rows.select(dataset, folder_date(F.col("path")).alias("ingest_date"), *RAW_COLUMNS), raw_root)
+    dated = rows.select(dataset, folder_date(F.col("path")).alias("ingest_date"), *RAW_COLUMNS)
+    land_partitions(dated, raw_root, rebalance=False)
     return read_partitioned(spark, raw_root).select("dataset", "ingest_date", *RAW_COLUMNS)
