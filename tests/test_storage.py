@@ -1,12 +1,16 @@
 """Writes really land and read back: snapshots by day, overwrites, SQL tables, calendar values."""
 
 import datetime as dt
+import json
+import os
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import tables
+from tests.conftest import ROOT, tables
 from tidysales.operators.aggregates import NATURAL_KEY
 from tidysales.plans.history import curated_upsert, merge_curated, snapshot_backfill
 from tidysales.plans.refresh import curated_long_for_day, refresh_curated
@@ -108,6 +112,53 @@ def test_split_counts_and_backfill(spark, raw, scratch):
     assert back.groupBy("dataset", "ingest_date").agg(F.countDistinct("created_at").alias("n")).where("n > 1").count() == 0
 
 
+BACKFILL = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from tidysales.plans.history import snapshot_backfill
+from tidysales.config import MONTH_COLUMNS
+
+folder = sys.argv[1]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", f"file://{folder}/events")
+    .config("spark.eventLog.compress", "false").config("spark.eventLog.rolling.enabled", "false").getOrCreate()
+)
+raw = spark.range(0, 3000, 1, 3).select(
+    F.lit("d").alias("dataset"), F.date_add(F.lit("2022-01-01").cast("date"), (F.col("id") % 5).cast("int")).alias("ingest_date"),
+    F.lit("p").alias("COMBUSTIVEL"), F.lit(2020).cast("long").alias("ANO"), F.lit("r").alias("REGIAO"), F.lit("s").alias("ESTADO"),
+    *[(F.col("id") + i).cast("double").alias(m) for i, m in enumerate(MONTH_COLUMNS)],
+)
+assert snapshot_backfill(spark, raw, f"{folder}/long").select("volume").toPandas().shape[0] == 36000
+spark.stop()
+"""
+
+
+def test_backfill_shuffles_and_sorts_wide_rows_once(tmp_path):
+    """Each raw row is shuffled once, and the sort by partition comes before the unpivot, not after it."""
+    (tmp_path / "events").mkdir()
+    env = os.environ | {"PYTHONPATH": ROOT}
+    subprocess.run([sys.executable, "-c", BACKFILL, str(tmp_path)], check=True, env=env, timeout=300)
+    events = [json.loads(line) for log in (tmp_path / "events").iterdir() for line in log.read_text().splitlines()]
+    tasks = [e["Task Metrics"]["Shuffle Write Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Shuffle Records Written"] for t in tasks) == 3000
+    plans = [e["physicalPlanDescription"] for e in events if e["Event"].endswith("SQLExecutionStart")]
+    (write,) = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+    assert re.findall(r"\b(Expand|Sort|Exchange) \(\d+\)", write.split("\n\n")[0]) == ["Expand", "Sort", "Exchange"]
+
+
+def test_more_partitions_than_open_files(spark, scratch):
+    """Rows in mixed order over more days than files may be open: all land, in one file per day."""
+    days = storage.OPEN_FILES + 9
+    day = F.date_add(F.lit(DAY1), (F.col("id") * 7 % days).cast("int"))
+    rows = spark.range(20 * days).select(F.lit("d").alias("dataset"), day.alias("ingest_date"), "id").coalesce(1)
+    storage.land_partitions(rows, scratch, rebalance=False)
+    stored = storage.read_partitioned(spark, scratch)
+    assert sorted(map(tuple, stored.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert len(stored.inputFiles()) == days
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_merge_replaces_keys_as_sets(spark):
     schema = "dataset string, year_month date, uf string, product string, unit string, volume double, created_at timestamp"
     old_t, new_t = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1)

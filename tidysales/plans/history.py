@@ -12,7 +12,15 @@ from tidysales.operators.aggregates import NATURAL_KEY
 from tidysales.operators.reshape import raw_to_long
 from tidysales.operators.quality import quarantine_split
 from tidysales.operators import lineage
-from tidysales.sinks.storage import land_partitions, overwrite_table, read_partitioned, reland_day, run_folder
+from tidysales.sinks.storage import (
+    gather_partitions,
+    land_partitions,
+    overwrite_table,
+    read_partitioned,
+    refuse_empty,
+    reland_day,
+    run_folder,
+)
 from tidysales.sources.snapshots import day_rows, require_rows
 
 LONG_WITH_DATASET = ("dataset", "year_month", "uf", "product", "unit", "volume", "created_at")
@@ -33,11 +41,11 @@ def snapshot_backfill(
     """Write long rows of all landed days, partitioned by dataset and ingest_date, and read them back.
 
     Partitions are overwritten dynamically, so rerunning for one day (raw filtered to that
-    day) replaces only that day's partitions.  The wide rows are rebalanced on the partition
-    columns before the unpivot, so the shuffle moves one row per raw row rather than twelve.
+    day) replaces only that day's partitions.  The wide rows are gathered by partition before
+    the unpivot, so the shuffle and the sort handle one row per raw row rather than twelve.
     """
-    balanced = raw.hint("rebalance", "dataset", "ingest_date")
-    land_partitions(backfill_long(balanced, created_at), root, rebalance=False)
+    refuse_empty(raw, root)
+    land_partitions(backfill_long(gather_partitions(raw), created_at), root, require=False, rebalance=False)
     return spark.read.parquet(root).select(
         "dataset", "ingest_date", "year_month", "uf", "product", "unit", "volume", "created_at"
     )
