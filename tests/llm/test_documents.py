@@ -136,6 +136,12 @@ def test_toxicity_of_held_out_texts(spark):
     assert score_toxicity(table.limit(5), same).where("score > 0.3").count() == 0
 
 
+def test_the_driver_does_not_train(spark, monkeypatch):
+    monkeypatch.setattr("tidysales.llm.toxicity.train", lambda texts, toxic: {"scale": np.zeros(2), "process": os.getpid()})
+    table = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(4)], "doc_id long, text string, toxic int")
+    assert learn_toxicity(table, table)["process"] != os.getpid()
+
+
 def test_copies_take_no_places_in_what_is_learned(spark, monkeypatch):
     monkeypatch.setattr("tidysales.llm.toxicity.train", lambda texts, toxic: {"scale": np.zeros(2), "learned": sorted(zip(toxic, texts))})
     texts = [f"text {i}" for i in range(40)]

@@ -14,17 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps: every node's neighbours are re-linked to
     the smallest of them until only stars remain.  Each step is one aggregation (combined
     before its shuffle) and one join, so a node with very many links is split like any
-    skewed join; the number of steps grows with the logarithm of the longest chain.
+    skewed join; the number of steps grows with the logarithm of the longest chain.  The joins
+    are sorted merges at every size: no step brings links into the driver's memory.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
     before = _digest(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.where("a <> b").distinct()
         down = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(down, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select("e.*")
+        small = large.join(down.hint("merge"), "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select("e.*")
         links = stored(small.where("a <> b").distinct(), "links")
         state = _digest(links)
         if state == before:

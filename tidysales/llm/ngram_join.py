@@ -231,10 +231,10 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all sets that are linked with another one."""
     weight = shared.groupBy("same").agg((F.count("*") / F.first("n")).alias("weight"))
     members = shared.join(weight.hint("merge"), "same").withColumn("group", F.col("same"))
-    links, tried, settled = None, None, False
+    groups, tried, links, settled = None, None, 0, False
     for step in range(CENTRAL_ROUNDS + 1):
         members = bucketed(members, "token", "ngram_open", _open)
-        if links is not None and members.isEmpty():
+        if groups is not None and members.isEmpty():
             break
         if step < CENTRAL_ROUNDS and not settled:
             pairs = _with_central(members, percent, step)
@@ -246,17 +246,20 @@ def _merge(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = stored(pairs, "ngram-pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = stored(_links(pairs, sets, percent), "ngram-links")
-        links = found if links is None else links.unionByName(found)
+        new = found.count()
+        if groups is None:
+            groups = connected_components(found)
+        elif new:  # each known group goes on as a star, so only new links take further steps
+            groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         if settled or step == CENTRAL_ROUNDS:
             break
-        new = found.count()
-        settled = new * SETTLED_FROM <= links.count()
+        links += new
+        settled = new * SETTLED_FROM <= links
         if not new:
             continue
-        groups = connected_components(links)
         members = members.drop("group").join(groups.hint("merge"), F.col("same") == F.col("node"), "left")
         members = members.withColumn("group", F.coalesce("component", "same")).drop("node", "component")
-    return connected_components(links)
+    return groups
 
 
 def _with_central(members: DataFrame, percent: int, step: int) -> DataFrame:

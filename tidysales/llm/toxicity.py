@@ -3,12 +3,15 @@
 Each word enters the network twice: as itself and by its characters (all its runs of three, with
 marks for its begin and end), each with learned vectors.  A text is
 scored over its whole length in overlapping windows, and its score is
-that of its worst window.  Training and scoring are numpy; Spark deals the texts to tasks.
+that of its worst window.  Training and scoring are numpy; Spark deals the texts to tasks, and
+one task trains on the bounded sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -268,18 +271,31 @@ def _scale(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.array([theta[0] / spread, theta[1] - theta[0] * middle / spread])
 
 
+def _train_on_rows(learn: Callable[[list[str], list[int]], Model]):
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What all rows (text, toxic) of the task teach, packed into one value."""
+        rows = list(batches)
+        if rows:
+            texts, toxic = ([x for b in rows for x in b.column(i).to_pylist()] for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(learn(texts, toxic)), 1)], pa.binary())], ["model"])
+
+    return learned
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Train on at most SAMPLE_TEXTS distinct labelled texts of each class, those with the smallest hashes.
 
     Of a long text a stretch of SAMPLE_WORDS * 8 characters is learned from.  Rows with a null text or
-    label teach nothing.  With labels of one kind only, every text gets that kind's score.
+    label teach nothing.  With labels of one kind only, every text gets that kind's score.  A task
+    trains, so that the driver holds the finished model and none of the texts.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null and toxic in (0, 1)")
     texts = documents.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_WORDS * 8).alias("text")).where("text is not null")
     rows = texts.join(marked.hint("merge"), "id").select("text", "toxic")  # labels grow with the corpus
     counts = dict(rows.groupBy("toxic").count().collect())
-    sample = sample_texts(rows, "toxic", SAMPLE_TEXTS).collect()
-    model = train([r["text"] for r in sample], [r["toxic"] for r in sample])
+    sample = sample_texts(rows, "toxic", SAMPLE_TEXTS).repartition(1).sortWithinPartitions("toxic", "nth", "text")
+    trained = sample.select("text", "toxic").mapInArrow(_train_on_rows(train), "model binary").collect()
+    model = pickle.loads(zlib.decompress(trained[0]["model"])) if trained else train([], [])
     if len(counts) == 2:  # the sample holds both classes alike, the labelled texts do not
         model["scale"] = model["scale"] + [0, np.log(counts[1] / counts[0])]
     return model
