@@ -15,7 +15,7 @@ from tidysales.llm.credentials import redact_secrets, report_secrets
 from tidysales.llm.decontamination import find_benchmark_passages
 from tidysales.llm.languages import identify_languages, learn_dictionaries
 from tidysales.llm.ngram_join import group_near_duplicates
-from tidysales.llm.pieces import decode_pieces, load_vocabulary, sample_segmentations
+from tidysales.llm.pieces import Lattices, Trie, decode_pieces, load_vocabulary, sample_segmentations
 from tidysales.llm.resampling import resample
 from tidysales.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -191,6 +191,15 @@ def test_segmentations_are_distinct_and_spell_the_text(spark):
     assert again == {(r.doc_id, r["rank"]): r.pieces for r in rows}
 
 
+def test_only_words_met_again_keep_their_lattices():
+    lattices = Lattices(Trie(load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))[0]))
+    for words in ({"one", "two"}, {"two", "three"}, {"four"}):
+        met = lattices.add_for_now(words - set(lattices.first))
+        assert words <= set(lattices.first)
+        lattices.forget(*met)
+    assert set(lattices.first) == {"two"}
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(4)
     texts = [prose(rng, 40, "abcd" if i % 4 == 0 else "wxyz") for i in range(200)] + [None, "", "same", "same"]

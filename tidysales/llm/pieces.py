@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from tidysales.llm.words import mix
 
 SPACE_MARK = "▁"
-#: Words whose lattices a task keeps before it starts anew, and characters that are walked together.
+#: Words whose lattices a task keeps before it starts anew, words that it remembers to have met, and
+#: characters that are walked together.
 KEPT_WORDS = 120_000
+MET_WORDS = 400_000
 CHUNK_CHARS = 300_000
 #: Steps in which the search first looks for regions.
 HEAD_STEPS = 128
@@ -123,7 +125,7 @@ class Lattices:
     """
 
     def __init__(self, trie: Trie):
-        self.trie, self.first, self.nodes = trie, {}, 0
+        self.trie, self.first, self.nodes, self.met = trie, {}, 0, set()
         self.start = np.zeros(1 << 16, np.int32)
         self.piece, self.after = np.zeros(1 << 18, np.int32), np.zeros(1 << 18, np.int32)
         self.log, self.sum = np.zeros(1 << 18, np.float32), np.zeros(1 << 18, np.float32)
@@ -136,6 +138,7 @@ class Lattices:
         first = np.cumsum(size) - size
         left = np.repeat(first + size, size) - np.arange(len(chars))
         at, node, places, lengths, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), [], [], []
+        steps_of, nth = np.zeros(len(chars), np.int64), []
         for length in range(1, width + 1):
             inside = left[at] >= length
             at, node = at[inside], node[inside]
@@ -143,18 +146,26 @@ class Lattices:
             at, node = at[node > 0], node[node > 0]
             good = trie.piece[node] >= 0
             places.append(at[good])
-            lengths.append(np.full(int(good.sum()), length, np.int32))
+            lengths.append(np.full(len(places[-1]), length, np.int32))
             found.append(node[good])
-        odd = np.setdiff1d(np.arange(len(chars)), places[0], assume_unique=True)
-        order = np.argsort(np.concatenate([*places, odd]), kind="stable")
-        where = np.concatenate([*places, odd])[order]
+            nth.append(steps_of[places[-1]])
+            steps_of[places[-1]] += 1
+        spelled = np.zeros(len(chars), bool)
+        spelled[places[0]] = True
+        odd = np.flatnonzero(~spelled)
+        nth.append(steps_of[odd])
+        steps_of[odd] += 1
+        start = np.concatenate([[0], np.cumsum(steps_of)])
+        where = np.concatenate([*places, odd])
+        order = np.empty(len(where), np.int64)
+        order[start[where] + np.concatenate(nth)] = np.arange(len(where))
+        where = where[order]
         length = np.concatenate([*lengths, np.ones(len(odd), np.int32)])[order]
         node = np.concatenate(found)
         piece = np.concatenate([trie.piece[node], -1 - chars[odd]])[order].astype(np.int32)
         weight = np.concatenate([trie.weight[node], np.full(len(odd), -20.0)])[order]
-        start = np.searchsorted(where, np.arange(len(chars) + 1))
         chance = np.zeros(len(chars) + 1)
-        by_left = np.argsort(left, kind="stable")
+        by_left = np.argsort(left.astype(np.uint16) if size.max() < 1 << 16 else left, kind="stable")  # short numbers sort faster
         turns = np.searchsorted(left[by_left], np.arange(1, int(size.max()) + 2))
         ends = left[where] == length
         for low, high in zip(turns, turns[1:]):
@@ -180,6 +191,28 @@ class Lattices:
         self.first.update(zip(words, (first + base).tolist()))
         self.nodes += len(chars)
 
+    def add_for_now(self, words: set[str]) -> tuple[int, list[str]]:
+        """Build the lattices of new words; what is returned tells `forget` which were met for the first time.
+
+        Most distinct words of a corpus occur once, so a word's lattice is kept from its second meeting on.
+        """
+        again = words & self.met
+        if again:
+            self.add(sorted(again))
+        kept, once = self.nodes, sorted(words - again)
+        if once:
+            self.add(once)
+        return kept, once
+
+    def forget(self, kept: int, once: list[str]) -> None:
+        """Drop the lattices of words met once; only the words are remembered."""
+        self.nodes = kept
+        for word in once:
+            del self.first[word]
+        if len(self.met) > MET_WORDS:
+            self.met.clear()
+        self.met.update(once)
+
     def _put(self, name: str, at: int, values: np.ndarray) -> None:
         held = getattr(self, name)
         if at + len(values) > len(held):
@@ -217,16 +250,19 @@ def _walk(lattices: Lattices, node: np.ndarray, seed: np.ndarray) -> tuple[np.nd
     while len(active):
         seed = seed * np.uint64(0xD1342543DE82EF95) + np.uint64(1)
         chance = (seed >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
-        step = start[node].astype(np.int64)
-        over = np.flatnonzero(sums[step] <= chance)
+        step = start.take(node).astype(np.int64)
+        over = np.flatnonzero(sums.take(step) <= chance)
+        at, bar = step.take(over), chance.take(over)
         while len(over):
-            step[over] += 1
-            over = over[sums[step[over]] <= chance[over]]
+            at += 1
+            step[over] = at
+            more = np.flatnonzero(sums.take(at) <= bar)
+            over, at, bar = over.take(more), at.take(more), bar.take(more)
         turns.append((active, step))
         length[active] += 1
-        node = after[step]
-        more = node >= 0
-        active, node, seed = active[more], node[more], seed[more]
+        node = after.take(step)
+        more = np.flatnonzero(node >= 0)
+        active, node, seed = active.take(more), node.take(more), seed.take(more)
     first = np.cumsum(length) - length
     steps = np.empty(int(length.sum()), np.int64)
     for turn, (which, step) in enumerate(turns):
@@ -260,7 +296,7 @@ def _search(lattices: Lattices, words: np.ndarray, key: int, count: int) -> Gene
             mass = np.log(np.where(left > 1e-6, left, 0)) + prefix + before
             noise = np.log(-np.log(_uniforms(key, 2, nth, len(free)) + 1e-300))
             values = -np.logaddexp(-value, noise - mass)
-        for i in np.argsort(-values)[: count - nth + 1].tolist():
+        for i in np.argsort(-values)[: count - nth + 1].tolist() if nth < count else [int(values.argmax())]:
             if values[i] > -np.inf:
                 gone = (*(excluded if i == 0 else ()), int(walk[from_step + i]))
                 heapq.heappush(regions, (-float(values[i]), nth, i, walk, lengths, from_step + i, gone))
@@ -336,10 +372,8 @@ def _words(text: str | None) -> list[str]:
 def _encode_rows(lattices: Lattices, ids: pa.Array, texts: list[str | None], keys: list[int], count: int) -> pa.RecordBatch:
     known = lattices.first
     split = [_words(text) for text in texts]
-    new = set().union(*split).difference(known)
-    if new:
-        lattices.add(sorted(new))
-    nodes = [np.array([known[w] for w in words], np.int64) for words in split]
+    met = lattices.add_for_now(set().union(*split).difference(known))
+    nodes = [np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in split]
     owner, rank, pieces, logs, inclusion = [], [], [], [], []
     for i, samples in enumerate(_search_all(lattices, nodes, [k % (1 << 64) for k in keys], count)):
         for nth, (found, log, chance) in enumerate(samples, 1):
@@ -350,6 +384,7 @@ def _encode_rows(lattices: Lattices, ids: pa.Array, texts: list[str | None], key
             inclusion.append(chance)
     ends = np.cumsum([0, *map(len, pieces)])
     flat = lattices.piece[np.concatenate(pieces).astype(np.int64)]
+    lattices.forget(*met)
     if (flat < 0).any():
         flat, ends = _spell_out(lattices.trie, flat, ends)
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
